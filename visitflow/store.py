@@ -80,12 +80,18 @@ def new_load_id() -> str:
     return f"{dt.datetime.now(dt.timezone.utc).timestamp():.6f}"
 
 
-def create_day_table(spark: SparkSession, name: str, df: DataFrame, day: Column, location: str) -> None:
+def spread_by_day(df: DataFrame, key: list[str], spread: int = 8) -> DataFrame:
+    """Shuffle rows by day and a hash of the key spread over ``spread`` slots:
+    each task writes few day folders, and a heavy day is split over tasks."""
+    slot = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(spread))
+    return df.repartition(F.col(DAY), slot)
+
+
+def create_day_table(spark: SparkSession, name: str, df: DataFrame, day: Column, location: str, key: list[str]) -> None:
     """Create (or replace) catalog table ``name`` at ``location`` from ``df``,
     partitioned by ``event_day`` = ``day``."""
     (
-        df.withColumn(DAY, day)
-        .repartition(DAY)
+        spread_by_day(df.withColumn(DAY, day), key)
         .write.mode("overwrite")
         .partitionBy(DAY)
         .format("parquet")
@@ -144,7 +150,7 @@ def upsert_days(
         merged = paired.select(*chosen)
 
     stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:10]}"
-    merged.select(*table_cols).repartition(DAY).write.mode("overwrite").parquet(stage)
+    spread_by_day(merged.select(*table_cols), key).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     kept = {str(r[0]) for r in staged.select(DAY).distinct().collect()}
     (
