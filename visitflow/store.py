@@ -80,11 +80,11 @@ def new_load_id() -> str:
     return f"{dt.datetime.now(dt.timezone.utc).timestamp():.6f}"
 
 
-def spread_by_day(df: DataFrame, key: list[str], spread: int = 8) -> DataFrame:
-    """Shuffle rows by day and a hash of the key spread over ``spread`` slots:
-    each task writes few day folders, and a heavy day is split over tasks."""
-    slot = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(spread))
-    return df.repartition(F.col(DAY), slot)
+def spread_by_day(df: DataFrame, key: list[str]) -> DataFrame:
+    """Range-partition rows by (day, key): each task writes a contiguous run
+    of days, small days share a task, and a heavy day is split over several
+    tasks, so file sizes follow the data rather than the day count."""
+    return df.repartitionByRange(F.col(DAY), *[F.col(k) for k in key])
 
 
 def create_day_table(spark: SparkSession, name: str, df: DataFrame, day: Column, location: str, key: list[str]) -> None:
@@ -153,12 +153,13 @@ def upsert_days(
     spread_by_day(merged.select(*table_cols), key).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     kept = {str(r[0]) for r in staged.select(DAY).distinct().collect()}
-    (
-        staged.select(*table_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(name, overwrite=True)
-    )
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "dynamic")
+    try:
+        staged.select(*table_cols).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode_key, previous)
     dropped = [d for d in affected if d not in kept]
     for d in dropped:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({DAY} = DATE'{d}')")
