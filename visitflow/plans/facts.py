@@ -50,15 +50,15 @@ def as_stored(df: DataFrame, columns: list[str], key: list[str], load_id: str |
     return out.select(*columns, LOAD_ID, ROW_ID, ARRIVED_AT, ARRIVED_POST)
 
 
-def create_sessions_table(spark: SparkSession, name: str, initial: DataFrame, location: str) -> None:
+def create_sessions_table(spark: SparkSession, name: str, initial: DataFrame) -> None:
     """Create the sessions table from existing stored rows (lineage kept)."""
     rows = as_stored(initial, SESSION_COLUMNS, SESSION_KEY, None)
-    store.create_day_table(spark, name, rows, session_day(), location, SESSION_KEY)
+    store.create_day_table(spark, name, rows, session_day(), SESSION_KEY)
 
 
-def create_pageviews_table(spark: SparkSession, name: str, initial: DataFrame, location: str) -> None:
+def create_pageviews_table(spark: SparkSession, name: str, initial: DataFrame) -> None:
     rows = as_stored(initial, PAGEVIEW_COLUMNS, PAGEVIEW_KEY, store.new_load_id())
-    store.create_day_table(spark, name, rows, pageview_day(), location, PAGEVIEW_KEY)
+    store.create_day_table(spark, name, rows, pageview_day(), PAGEVIEW_KEY)
 
 
 def newer_arrival() -> Column:
@@ -87,3 +87,21 @@ def upsert_pageviews(spark: SparkSession, name: str, batch: DataFrame, stage_roo
     return store.upsert_days(
         spark, name, rows, PAGEVIEW_KEY, pageview_day(), replace=newer_arrival() if by_arrival else None, stage_root=stage_root
     )
+
+
+def append_pageviews(spark: SparkSession, name: str, batch: DataFrame, stage_root: str) -> dict:
+    """Append posted pageviews, one row per delivery.
+
+    Rows are keyed on the delivery's post id, so writing the same micro-batch
+    again replaces its own rows instead of adding copies; rows loaded from
+    files carry no post id and are never touched.
+    """
+    rows = as_stored(batch, PAGEVIEW_COLUMNS, [ARRIVED_POST], store.new_load_id())
+    return store.upsert_days(spark, name, rows, [ARRIVED_POST], pageview_day(), stage_root=stage_root)
+
+
+def empty_like(spark: SparkSession, columns: list[tuple]) -> DataFrame:
+    """An empty DataFrame with the given (name, type) fields."""
+    from visitflow.schemas import struct_of
+
+    return spark.createDataFrame([], struct_of(columns))

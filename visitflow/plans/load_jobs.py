@@ -45,8 +45,8 @@ def repeated_pageview_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sessions_into_table(spark: SparkSession, data_dir: str, work: str) -> str:
     """Create the sessions table from the store, apply every session file, return its name."""
-    name = store.table_name("sessions")
-    facts.create_sessions_table(spark, name, _t(spark, data_dir, "session_store"), f"{work}/sessions")
+    name = store.table_name(spark, "sessions")
+    facts.create_sessions_table(spark, name, _t(spark, data_dir, "session_store"))
     batch = L.session_files_batch(_t(spark, data_dir, "session_loads"))
     facts.upsert_sessions(spark, name, batch, work)
     return name
@@ -54,9 +54,9 @@ def load_sessions_into_table(spark: SparkSession, data_dir: str, work: str) -> s
 
 def load_pageviews_into_table(spark: SparkSession, data_dir: str, work: str) -> str:
     """Create the pageviews table from the net rows of every pageview file, return its name."""
-    name = store.table_name("pageviews")
+    name = store.table_name(spark, "pageviews")
     batch = L.pageview_files_batch(_t(spark, data_dir, "pageview_loads"))
-    facts.create_pageviews_table(spark, name, batch, f"{work}/pageviews")
+    facts.create_pageviews_table(spark, name, batch)
     return name
 
 

@@ -76,14 +76,13 @@ def preference_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.preference_modes(_sessions(spark, data_dir), unique_sessions=True)
 
 
-def publish_users_dim(spark: SparkSession, dim: DataFrame, name: str, location: str, buckets: int = 5) -> DataFrame:
-    """Full refresh of the stored dimension as a Parquet table bucketed by user_id."""
+def publish_users_dim(spark: SparkSession, dim: DataFrame, name: str, buckets: int = 5) -> DataFrame:
+    """Full refresh of the stored dimension as a managed Parquet table bucketed by user_id."""
     (
         dim.repartition(buckets, "user_id")
         .write.mode("overwrite")
         .format("parquet")
         .bucketBy(buckets, "user_id")
-        .option("path", location)
         .saveAsTable(name)
     )
     return spark.table(name).select(*USERS_DIM_COLUMNS)
@@ -91,8 +90,7 @@ def publish_users_dim(spark: SparkSession, dim: DataFrame, name: str, location:
 
 def build_users_dim_from(spark: SparkSession, sessions: DataFrame, *, semantics: str = "as_written") -> DataFrame:
     dim = U.users_dim(sessions, AS_OF, semantics=semantics, unique_sessions=True)
-    name = store.table_name("users_dim")
-    return publish_users_dim(spark, dim, name, store.scratch_dir(spark, name))
+    return publish_users_dim(spark, dim, store.table_name(spark, "users_dim"))
 
 
 def build_users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +182,16 @@ FROM counts WHERE value IS NOT NULL GROUP BY user_id, attribute
 """
 
 
-def users_dim_sql(semantics: str = "as_written") -> str:
-    """DuckDB reference SQL for the 28-column dimension."""
+def users_dim_sql(semantics: str = "as_written", source: str | None = None) -> str:
+    """DuckDB reference SQL for the 28-column dimension, over ``session_store``
+    or over the given sessions relation."""
+    sql = _users_dim_sql(semantics)
+    if source is not None:
+        sql = sql.replace("FROM session_store", f"FROM {source} AS session_src")
+    return sql
+
+
+def _users_dim_sql(semantics: str) -> str:
     if semantics == "as_written":
         prefs = f"prefs AS ({USER_PREFERENCES_SQL})"
     else:

@@ -1,7 +1,7 @@
 """Stored fact tables: Parquet, partitioned by day, registered in the catalog.
 
 Tables live under the shared folder the cluster names in
-``spark.checkpoint.dir``. A fact is an external catalog table partitioned by
+``spark.checkpoint.dir``. A fact is a managed catalog table partitioned by
 ``event_day``. An upsert rewrites only the days it touches: days that
 receive batch rows and days that hold the old versions of the batch's keys.
 The merged rows of those days are staged in full first; Spark's dynamic
@@ -46,9 +46,34 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/visitflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def table_name(prefix: str) -> str:
-    """A catalog table name that is new to this run."""
-    return f"{re.sub(r'[^a-z0-9_]', '_', prefix.lower())}_{uuid.uuid4().hex[:10]}"
+# Catalog database of the stored tables; its folder sits under the checkpoint root.
+DATABASE = "visitflow"
+
+
+def ensure_database(spark: SparkSession) -> str:
+    """Create the tables' database under the checkpoint root if it is missing."""
+    if not spark.catalog.databaseExists(DATABASE):
+        location = f"{checkpoint_root(spark)}/visitflow/warehouse"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION '{location}'")
+    return DATABASE
+
+
+def table_name(spark: SparkSession, prefix: str) -> str:
+    """A managed table name, new to this run, in the tables' database.
+
+    Managed tables let Spark remove the files of a dropped day partition,
+    so readers that go by path see exactly the live days.
+    """
+    db = ensure_database(spark)
+    return f"{db}.{re.sub(r'[^a-z0-9_]', '_', prefix.lower())}_{uuid.uuid4().hex[:10]}"
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a catalog table."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row[0] == "Location":
+            return row[1]
+    raise ValueError(f"no location for table {name}")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -87,15 +112,13 @@ def spread_by_day(df: DataFrame, key: list[str]) -> DataFrame:
     return df.repartitionByRange(F.col(DAY), *[F.col(k) for k in key])
 
 
-def create_day_table(spark: SparkSession, name: str, df: DataFrame, day: Column, location: str, key: list[str]) -> None:
-    """Create (or replace) catalog table ``name`` at ``location`` from ``df``,
-    partitioned by ``event_day`` = ``day``."""
+def create_day_table(spark: SparkSession, name: str, df: DataFrame, day: Column, key: list[str]) -> None:
+    """Create managed table ``name`` from ``df``, partitioned by ``event_day`` = ``day``."""
     (
         spread_by_day(df.withColumn(DAY, day), key)
         .write.mode("overwrite")
         .partitionBy(DAY)
         .format("parquet")
-        .option("path", location)
         .saveAsTable(name)
     )
 
