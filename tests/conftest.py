@@ -16,20 +16,27 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def spark():
-    builder = (
+def local_builder(app: str):
+    """A local session; the raw local file system skips per-file checksum files."""
+    return (
         SparkSession.builder.master("local[8]")
-        .appName("visitflow-tests")
+        .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     )
+
+
+@pytest.fixture(scope="session")
+def spark():
+    builder = local_builder("visitflow-tests")
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.stop()
         session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 

@@ -37,13 +37,13 @@ def test_session_load_moves_days(spark, sf001):
     from visitflow import store
 
     work = store.scratch_dir(spark, "test-load")
-    name = J.load_sessions_into_table(spark, sf001, work)
-    table = spark.table(name)
+    path = J.load_sessions_into_table(spark, sf001, work)
+    table = store.read_day_table(spark, path)
     # Each session sits only in the day partition of its start time.
     bad = table.where(F.col("event_day") != F.to_date("session_start_time")).count()
     assert bad == 0
     assert table.groupBy("session_id").count().where("count > 1").count() == 0
     assert table.where(F.col("_load_id").isNull() | F.col("_row_id").isNull()).count() == 0
-    days = set(store.table_days(spark, name))
-    live = {str(r[0]) for r in table.select("event_day").distinct().collect()}
-    assert days == live
+    # No day folder outside the loaded days holds rows.
+    raw = spark.read.parquet(path)
+    assert raw.count() == table.count() == J.load_session_files(spark, sf001).count()

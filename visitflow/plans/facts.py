@@ -1,6 +1,6 @@
 """The stored sessions and pageviews tables.
 
-Both are day-partitioned catalog tables (see ``visitflow.store``) carrying,
+Both are day-partitioned Parquet folders (see ``visitflow.store``) carrying,
 beside the business columns, the lineage of the load that last wrote each
 row (``_load_id``, ``_row_id``) and, for rows written from posted records,
 their arrival order (``_arrived_at``, ``_arrived_post``). The arrival order
@@ -11,20 +11,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visitflow import store
 from visitflow.schemas import (
     ARRIVED_AT,
     ARRIVED_POST,
+    DAY,
     LOAD_ID,
     PAGEVIEW_COLUMNS,
+    PAGEVIEW_FIELDS,
     ROW_ID,
     SESSION_COLUMNS,
+    SESSION_FIELDS,
+    struct_of,
 )
 
 SESSION_KEY = ["session_id"]
 PAGEVIEW_KEY = ["pageview_id"]
 
+_LINEAGE_FIELDS = [
+    (LOAD_ID, T.StringType()),
+    (ROW_ID, T.StringType()),
+    (ARRIVED_AT, T.TimestampNTZType()),
+    (ARRIVED_POST, T.LongType()),
+    (DAY, T.DateType()),
+]
+# Stored layouts: business columns, lineage, arrival order and the day partition.
+SESSION_TABLE_SCHEMA = struct_of(SESSION_FIELDS + _LINEAGE_FIELDS)
+PAGEVIEW_TABLE_SCHEMA = struct_of(PAGEVIEW_FIELDS + _LINEAGE_FIELDS)
+
 
 def session_day() -> Column:
     return F.to_date("session_start_time")
@@ -50,15 +66,23 @@ def as_stored(df: DataFrame, columns: list[str], key: list[str], load_id: str |
     return out.select(*columns, LOAD_ID, ROW_ID, ARRIVED_AT, ARRIVED_POST)
 
 
-def create_sessions_table(spark: SparkSession, name: str, initial: DataFrame) -> None:
+def create_sessions_table(spark: SparkSession, path: str, initial: DataFrame) -> None:
     """Create the sessions table from existing stored rows (lineage kept)."""
     rows = as_stored(initial, SESSION_COLUMNS, SESSION_KEY, None)
-    store.create_day_table(spark, name, rows, session_day(), SESSION_KEY)
+    store.create_day_table(spark, path, rows, session_day(), SESSION_KEY)
 
 
-def create_pageviews_table(spark: SparkSession, name: str, initial: DataFrame) -> None:
+def create_pageviews_table(spark: SparkSession, path: str, initial: DataFrame) -> None:
     rows = as_stored(initial, PAGEVIEW_COLUMNS, PAGEVIEW_KEY, store.new_load_id())
-    store.create_day_table(spark, name, rows, pageview_day(), PAGEVIEW_KEY)
+    store.create_day_table(spark, path, rows, pageview_day(), PAGEVIEW_KEY)
+
+
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return store.read_day_table(spark, path, SESSION_TABLE_SCHEMA).select(*SESSION_COLUMNS)
+
+
+def read_pageviews(spark: SparkSession, path: str) -> DataFrame:
+    return store.read_day_table(spark, path, PAGEVIEW_TABLE_SCHEMA).select(*PAGEVIEW_COLUMNS)
 
 
 def newer_arrival() -> Column:
@@ -78,14 +102,16 @@ def upsert_sessions(
     """
     rows = as_stored(batch, SESSION_COLUMNS, SESSION_KEY, store.new_load_id())
     return store.upsert_days(
-        spark, name, rows, SESSION_KEY, session_day(), replace=newer_arrival() if by_arrival else None, stage_root=stage_root
+        spark, name, rows, SESSION_KEY, session_day(), replace=newer_arrival() if by_arrival else None,
+        stage_root=stage_root, schema=SESSION_TABLE_SCHEMA,
     )
 
 
 def upsert_pageviews(spark: SparkSession, name: str, batch: DataFrame, stage_root: str, *, by_arrival: bool = False) -> dict:
     rows = as_stored(batch, PAGEVIEW_COLUMNS, PAGEVIEW_KEY, store.new_load_id())
     return store.upsert_days(
-        spark, name, rows, PAGEVIEW_KEY, pageview_day(), replace=newer_arrival() if by_arrival else None, stage_root=stage_root
+        spark, name, rows, PAGEVIEW_KEY, pageview_day(), replace=newer_arrival() if by_arrival else None,
+        stage_root=stage_root, schema=PAGEVIEW_TABLE_SCHEMA,
     )
 
 
@@ -97,7 +123,9 @@ def append_pageviews(spark: SparkSession, name: str, batch: DataFrame, stage_roo
     files carry no post id and are never touched.
     """
     rows = as_stored(batch, PAGEVIEW_COLUMNS, [ARRIVED_POST], store.new_load_id())
-    return store.upsert_days(spark, name, rows, [ARRIVED_POST], pageview_day(), stage_root=stage_root)
+    return store.upsert_days(
+        spark, name, rows, [ARRIVED_POST], pageview_day(), stage_root=stage_root, schema=PAGEVIEW_TABLE_SCHEMA
+    )
 
 
 def empty_like(spark: SparkSession, columns: list[tuple]) -> DataFrame:

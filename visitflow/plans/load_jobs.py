@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitflow import store
 from visitflow.operators import loads as L
 from visitflow.plans import facts
-from visitflow.schemas import PAGEVIEW_COLUMNS, SESSION_COLUMNS
+from visitflow.schemas import SESSION_COLUMNS
 from visitflow.sources.tables import read_table
 
 
@@ -44,34 +44,32 @@ def repeated_pageview_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_sessions_into_table(spark: SparkSession, data_dir: str, work: str) -> str:
-    """Create the sessions table from the store, apply every session file, return its name."""
-    name = store.table_name(spark, "sessions")
-    facts.create_sessions_table(spark, name, _t(spark, data_dir, "session_store"))
+    """Create the sessions table from the store, apply every session file, return its folder."""
+    path = f"{work}/sessions"
+    facts.create_sessions_table(spark, path, _t(spark, data_dir, "session_store"))
     batch = L.session_files_batch(_t(spark, data_dir, "session_loads"))
-    facts.upsert_sessions(spark, name, batch, work)
-    return name
+    facts.upsert_sessions(spark, path, batch, work)
+    return path
 
 
 def load_pageviews_into_table(spark: SparkSession, data_dir: str, work: str) -> str:
-    """Create the pageviews table from the net rows of every pageview file, return its name."""
-    name = store.table_name(spark, "pageviews")
+    """Create the pageviews table from the net rows of every pageview file, return its folder."""
+    path = f"{work}/pageviews"
     batch = L.pageview_files_batch(_t(spark, data_dir, "pageview_loads"))
-    facts.create_pageviews_table(spark, name, batch)
-    return name
+    facts.create_pageviews_table(spark, path, batch)
+    return path
 
 
 def load_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sessions after a batch load of all session files."""
     work = store.scratch_dir(spark, "load-sessions")
-    name = load_sessions_into_table(spark, data_dir, work)
-    return spark.table(name).select(*SESSION_COLUMNS)
+    return facts.read_sessions(spark, load_sessions_into_table(spark, data_dir, work))
 
 
 def load_pageview_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pageviews after a batch load of all pageview files."""
     work = store.scratch_dir(spark, "load-pageviews")
-    name = load_pageviews_into_table(spark, data_dir, work)
-    return spark.table(name).select(*PAGEVIEW_COLUMNS)
+    return facts.read_pageviews(spark, load_pageviews_into_table(spark, data_dir, work))
 
 
 def _loaded_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

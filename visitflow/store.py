@@ -1,13 +1,13 @@
-"""Stored fact tables: Parquet, partitioned by day, registered in the catalog.
+"""Stored fact tables: Parquet folders partitioned by day.
 
 Tables live under the shared folder the cluster names in
-``spark.checkpoint.dir``. A fact is a managed catalog table partitioned by
-``event_day``. An upsert rewrites only the days it touches: days that
-receive batch rows and days that hold the old versions of the batch's keys.
-The merged rows of those days are staged in full first; Spark's dynamic
-partition overwrite then swaps them in, and days left without rows are
-dropped from the catalog. Readers go through the catalog, so they never
-see a dropped day.
+``spark.checkpoint.dir``. A fact is a folder of ``event_day=...``
+partitions. An upsert rewrites only the days it touches: days that receive
+batch rows and days that hold the old versions of the batch's keys. The
+merged rows of those days are staged in full first; Spark's dynamic
+partition overwrite then swaps them in, and a day left without rows is
+overwritten with an empty file set. The users dimension, which is
+bucketed, is a managed table in the ``visitflow`` database.
 
 The Parquet path is single-writer and not atomic across days; the staged
 copy is kept until the swap has finished, and a failed swap can be redone
@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visitflow.schemas import DAY, LOAD_ID, ROW_ID
 
@@ -112,49 +113,67 @@ def spread_by_day(df: DataFrame, key: list[str]) -> DataFrame:
     return df.repartitionByRange(F.col(DAY), *[F.col(k) for k in key])
 
 
-def create_day_table(spark: SparkSession, name: str, df: DataFrame, day: Column, key: list[str]) -> None:
-    """Create managed table ``name`` from ``df``, partitioned by ``event_day`` = ``day``."""
-    (
-        spread_by_day(df.withColumn(DAY, day), key)
-        .write.mode("overwrite")
-        .partitionBy(DAY)
-        .format("parquet")
-        .saveAsTable(name)
-    )
+def create_day_table(spark: SparkSession, path: str, df: DataFrame, day: Column, key: list[str]) -> None:
+    """Write a new day-partitioned fact at ``path`` from ``df``, with ``event_day`` = ``day``."""
+    spread_by_day(df.withColumn(DAY, day), key).write.mode("errorifexists").partitionBy(DAY).parquet(path)
+
+
+def read_day_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a day-partitioned fact (``event_day`` comes from the folder names).
+
+    With ``schema`` (which includes ``event_day``) an empty table reads as
+    zero rows instead of failing schema inference.
+    """
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
 
+def _partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """Values of the ``column=value`` sub-folders of a folder (a listing, not a job)."""
+    fs, p = _fs(spark, folder)
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(column + "="):
+            out.append(name.split("=", 1)[1])
+    return out
 
-def table_days(spark: SparkSession, name: str) -> list[str]:
-    """Day partitions registered for a table."""
-    rows = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    return sorted(r[0].split("=", 1)[1] for r in rows)
+
+def table_days(spark: SparkSession, path: str) -> list[str]:
+    """Days of a fact that hold rows."""
+    return sorted(str(r[0]) for r in read_day_table(spark, path).select(DAY).distinct().collect())
 
 
 def upsert_days(
     spark: SparkSession,
-    name: str,
+    path: str,
     batch: DataFrame,
     key: list[str],
     day: Column,
     *,
     replace: Column | None = None,
     stage_root: str,
+    schema: T.StructType | None = None,
 ) -> dict:
-    """Merge ``batch`` (at most one row per key) into day-partitioned table ``name``.
+    """Merge ``batch`` (at most one row per key) into the day-partitioned fact at ``path``.
 
     A batch row replaces the stored row with the same key, or is inserted.
     ``replace``, if given, is a condition over ``new.*`` and ``old.*``
     columns; where it is false the stored row is kept. Only the affected
-    days are rewritten; days that end up empty are dropped.
+    days are rewritten: Spark's dynamic partition overwrite swaps in the
+    merged rows of each day, and a day left without rows is overwritten
+    with an empty file set, so readers see exactly the merged table.
     """
-    spark.catalog.refreshTable(name)
-    stored = spark.table(name)
+    stored = read_day_table(spark, path, schema)
     table_cols = stored.columns
     batch_days = batch.withColumn(DAY, day)
     keys = batch_days.select(*key).distinct()
     touched_old = stored.join(keys, key, "left_semi").select(DAY)
     affected = sorted({str(r[0]) for r in batch_days.select(DAY).union(touched_old).distinct().collect()})
     if not affected:
-        return {"rewritten_days": [], "dropped_days": []}
+        return {"rewritten_days": [], "emptied_days": []}
 
     old_rows = stored.where(F.col(DAY).isin([dt.date.fromisoformat(d) for d in affected]))
     if replace is None:
@@ -172,20 +191,23 @@ def upsert_days(
             chosen.append(F.when(new_wins, new_c).otherwise(F.col(f"old.{c}")).alias(c))
         merged = paired.select(*chosen)
 
+    # The merged days are staged in full (a few plain files) before any live
+    # day is replaced; the swap then reads only the staged copy.
     stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:10]}"
-    spread_by_day(merged.select(*table_cols), key).write.mode("overwrite").parquet(stage)
+    merged.select(*table_cols).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     kept = {str(r[0]) for r in staged.select(DAY).distinct().collect()}
-    mode_key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(mode_key)
-    spark.conf.set(mode_key, "dynamic")
-    try:
-        staged.select(*table_cols).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(mode_key, previous)
-    dropped = [d for d in affected if d not in kept]
-    for d in dropped:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({DAY} = DATE'{d}')")
-    spark.catalog.refreshTable(name)
+    (
+        spread_by_day(staged.select(*table_cols), key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY)
+        .parquet(path)
+    )
+    emptied = [d for d in affected if d not in kept]
+    if emptied:
+        empty = spark.createDataFrame([], staged.drop(DAY).schema)
+        for d in emptied:
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{DAY}={d}")
     remove_own_folder(spark, stage)
-    return {"rewritten_days": sorted(kept), "dropped_days": dropped}
+    return {"rewritten_days": sorted(kept), "emptied_days": emptied}
