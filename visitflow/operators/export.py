@@ -31,9 +31,24 @@ CHECK_ORDER = ["device", "geoNetwork", "trafficSource", "totals", "hits"]
 ROW_REF = "_row_ref"
 
 
+def spread_for_decoding(raw: DataFrame) -> DataFrame:
+    """Spread the export over at least as many partitions as there are cores.
+
+    Decoding hit lists is the one Python step; an export that arrives as a
+    few large files would otherwise decode in a few tasks. Large exports
+    already have more input splits than cores and are left as they are.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def parse_export(raw: DataFrame, *, with_hits: bool = True) -> DataFrame:
     """Add the parsed object columns ``_device``, ``_geo``, ``_traffic``,
     ``_totals`` and, if asked, the decoded ``_hits``."""
+    if with_hits:
+        raw = spread_for_decoding(raw)
     out = raw.withColumns(
         {
             "_device": J.json_map(F.col("device")),
@@ -209,7 +224,7 @@ def malformed_export_rows(raw: DataFrame) -> DataFrame:
 def landing_exit_screens(raw: DataFrame) -> DataFrame:
     hits = decode_hits(F.col("hits"))
     out = (
-        raw.select(*VISIT_KEY, hits.alias("_hits"))
+        spread_for_decoding(raw).select(*VISIT_KEY, hits.alias("_hits"))
         .where(F.col("_hits").isNotNull())
         .select(
             *VISIT_KEY,
@@ -225,7 +240,9 @@ def landing_exit_screens(raw: DataFrame) -> DataFrame:
 def hit_rows(raw: DataFrame) -> DataFrame:
     """One row per decoded hit of each distinct visit, in list order."""
     day = compact_date(F.col("date"))
-    exploded = raw.select(*VISIT_KEY, day.alias("_day"), F.posexplode(decode_hits(F.col("hits"))).alias("position", "h"))
+    exploded = spread_for_decoding(raw).select(
+        *VISIT_KEY, day.alias("_day"), F.posexplode(decode_hits(F.col("hits"))).alias("position", "h")
+    )
     out = exploded.select(
         *VISIT_KEY,
         F.col("position").cast("long").alias("position"),
