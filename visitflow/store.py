@@ -168,11 +168,16 @@ def upsert_days(
     """
     stored = read_day_table(spark, path, schema)
     table_cols = stored.columns
-    batch_days = batch.withColumn(DAY, day)
+    # The batch is written once, so finding affected days and merging do not
+    # compute it twice and lineage stops here.
+    batch_stage = f"{stage_root.rstrip('/')}/batch-{uuid.uuid4().hex[:10]}"
+    batch.withColumn(DAY, day).write.mode("overwrite").parquet(batch_stage)
+    batch_days = spark.read.parquet(batch_stage)
     keys = batch_days.select(*key).distinct()
     touched_old = stored.join(keys, key, "left_semi").select(DAY)
     affected = sorted({str(r[0]) for r in batch_days.select(DAY).union(touched_old).distinct().collect()})
     if not affected:
+        remove_own_folder(spark, batch_stage)
         return {"rewritten_days": [], "emptied_days": []}
 
     old_rows = stored.where(F.col(DAY).isin([dt.date.fromisoformat(d) for d in affected]))
@@ -210,4 +215,5 @@ def upsert_days(
         for d in emptied:
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{DAY}={d}")
     remove_own_folder(spark, stage)
+    remove_own_folder(spark, batch_stage)
     return {"rewritten_days": sorted(kept), "emptied_days": emptied}
