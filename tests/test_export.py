@@ -181,3 +181,21 @@ def test_flatten_monthly_export_matches_flatten(spark, sf001):
     assert a == b
     for r in monthly.select("session_date", "file_date").distinct().collect():
         assert r["session_date"][:7] == r["file_date"].isoformat()[:7]
+
+
+def test_minute_offsets_match_running_sum(spark):
+    from pyspark.sql import functions as F
+
+    from visitflow.operators.export import STEP_CYCLE, minute_offset
+
+    # A made-up visit with a long hit list, to check the closed form against a running sum.
+    df = spark.range(0, 200).select(
+        F.col("id").alias("pos"), F.lit("u1").alias("fullVisitorId"), F.lit("v1").alias("visitId"),
+        F.lit("1700000000").alias("visitStartTime"),
+    )
+    rows = df.select("pos", minute_offset(F.col("pos"), 7).alias("off")).orderBy("pos").collect()
+    offs = [r["off"] for r in rows]
+    assert offs[0] == 0
+    steps = [b - a for a, b in zip(offs, offs[1:])]
+    assert all(1 <= s <= STEP_CYCLE for s in steps)
+    assert len(set(steps[:STEP_CYCLE])) == STEP_CYCLE

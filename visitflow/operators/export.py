@@ -258,21 +258,33 @@ def hit_rows(raw: DataFrame) -> DataFrame:
     return out.dropDuplicates([*VISIT_KEY, "position"])
 
 
-def _minute_offsets(n: Column, seed: int) -> Column:
-    """Running minute offsets of a visit's hits: 0 for the first, then each
-    later hit 1 to 29 minutes after the one before, from a seeded hash of the
-    visit and position, so reruns give the same times."""
-    steps = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.when(i == 0, F.lit(0).cast("long")).otherwise(
-            1 + F.pmod(F.xxhash64(F.lit(seed), F.col("fullVisitorId"), F.col("visitId"), F.col("visitStartTime"), i), F.lit(29))
-        ),
-    )
-    return F.aggregate(
-        steps,
-        F.array().cast("array<long>"),
-        lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0).cast("long")) + x)),
+# Re-timed hits are 1 to 29 minutes apart.
+STEP_CYCLE = 29
+
+
+def minute_offset(position: Column, seed: int) -> Column:
+    """Minutes from a visit's first hit to the hit at ``position`` (0-based).
+
+    The step before hit ``i`` (i >= 1) is ``1 + (a + b*i) mod 29``, with ``a``
+    and ``b`` (1 to 28, so coprime with 29) from a seeded hash of the visit:
+    deterministic, 1 to 29 minutes, and varying along the visit. Any 29
+    consecutive steps cover every residue once and sum to 29 + 406 minutes,
+    so an offset needs at most 28 terms whatever the length of the visit: no
+    running sum, window or shuffle.
+    """
+    visit = [F.lit(seed), F.col("fullVisitorId"), F.col("visitId"), F.col("visitStartTime")]
+    a = F.pmod(F.xxhash64(*visit), F.lit(STEP_CYCLE))
+    b = 1 + F.pmod(F.xxhash64(*visit, F.lit("step")), F.lit(STEP_CYCLE - 1))
+    k = position.cast("long")
+    full_cycles = F.floor(k / STEP_CYCLE)
+    rest = F.pmod(k, F.lit(STEP_CYCLE))
+    partial = F.aggregate(
+        F.sequence(F.lit(1).cast("long"), F.greatest(rest, F.lit(1).cast("long"))),
+        F.lit(0).cast("long"),
+        lambda acc, j: acc + F.pmod(a + b * j, F.lit(STEP_CYCLE)),
     )
+    cycle_total = STEP_CYCLE * (STEP_CYCLE - 1) // 2
+    return k + full_cycles * cycle_total + F.when(rest > 0, partial).otherwise(F.lit(0).cast("long"))
 
 
 def explode_pageviews(
@@ -293,19 +305,16 @@ def explode_pageviews(
     position.
     """
     accepted = flat.where(F.col("_reject").isNull() & (F.size("_hits") > 0))
-    n = F.size("_hits")
     day = compact_date(F.col("date"))
     first = F.get(F.col("_hits"), 0)
     first_clock = clock_on_date(day, first["hour"].try_cast("long"), first["minute"].try_cast("long"))
-    with_offsets = accepted.withColumns(
-        {"_first_clock": first_clock, "_offsets": _minute_offsets(n, seed) if retime else F.lit(None)}
-    )
+    with_offsets = accepted.withColumn("_first_clock", first_clock)
     ref_parts = [F.col(row_ref)] if row_ref and row_ref in flat.columns else [F.col("fullVisitorId"), F.col("visitId"), F.col("visitStartTime")]
     exploded = with_offsets.select(
         "*", F.posexplode("_hits").alias("_pos", "_h")
     )
     if retime:
-        ts = F.timestamp_add("MINUTE", F.get(F.col("_offsets"), F.col("_pos")), F.col("_first_clock"))
+        ts = F.timestamp_add("MINUTE", minute_offset(F.col("_pos"), seed), F.col("_first_clock"))
     else:
         ts = clock_on_date(day, F.col("_h.hour").try_cast("long"), F.col("_h.minute").try_cast("long"))
     return exploded.select(
