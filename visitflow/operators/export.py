@@ -62,7 +62,7 @@ def parse_export(raw: DataFrame, *, with_hits: bool = True) -> DataFrame:
     return out
 
 
-def _checks() -> dict[str, Column]:
+def _object_checks() -> dict[str, Column]:
     return {
         "device": J.holds_keys(F.col("_device"), J.REQUIRED_KEYS["device"]),
         "geoNetwork": J.holds_keys(F.col("_geo"), J.REQUIRED_KEYS["geoNetwork"]),
@@ -74,7 +74,7 @@ def _checks() -> dict[str, Column]:
 
 def reject_field() -> Column:
     """Name of the first object column that fails its check; NULL when the row is accepted."""
-    checks = _checks()
+    checks = _object_checks()
     expr = None
     for name in reversed(CHECK_ORDER):
         expr = F.when(~checks[name], F.lit(name)) if expr is None else F.when(~checks[name], F.lit(name)).otherwise(expr)

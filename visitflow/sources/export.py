@@ -35,6 +35,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("maxCharsPerColumn", MAX_LINE_CHARS)
+        .option("nullValue", "\u0000")
         .csv(path)
     )
     ref = F.concat_ws(":", F.col("_metadata.file_path"), F.col("_metadata.file_block_start").cast("string"),
