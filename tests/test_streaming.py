@@ -47,3 +47,23 @@ def test_publish_tables(spark, sf0001):
     assert out["sessions"]["rows"] == out["sessions_fct"]["rows"] > 0
     loaded = LJ.load_session_files(spark, sf0001).count()
     assert out["sessions"]["rows"] == loaded
+
+
+def test_export_to_users_dim_matches_pure_composition(spark, sf001):
+    from tests.compare import rows_of_spark
+    from visitflow.operators import export as E
+    from visitflow.operators import loads as L
+    from visitflow.operators import users as U
+    from visitflow.plans.user_models import AS_OF
+    from visitflow.schemas import SESSION_COLUMNS
+    from visitflow.sources.export import read_export
+    from visitflow.sources.tables import read_table, table_path
+
+    raw = read_export(spark, table_path(sf001, "visit_export"))
+    accepted = E.accepted_sessions(E.flatten_with_rejects(raw))
+    batch = I.export_sessions_batch(accepted)
+    sessions = L.upsert_rows(read_table(spark, sf001, "session_store").select(*SESSION_COLUMNS), batch, ["session_id"])
+    expected = U.users_dim(sessions, AS_OF)
+    got = I.export_to_users_dim(spark, sf001)
+    assert rows_of_spark(got) == rows_of_spark(expected.select(*got.columns))
+    assert got.count() == got.select("user_id").distinct().count()
