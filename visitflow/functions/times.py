@@ -17,9 +17,14 @@ _EPOCH = dt.datetime(1970, 1, 1)
 CLOCK_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
 
+def wall_literal(t: dt.datetime) -> Column:
+    """A timestamp_ntz literal, built from text so that no time zone applies."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def epoch_to_wall(seconds: Column) -> Column:
     """Epoch seconds as a UTC wall time without zone."""
-    return F.timestamp_add("SECOND", seconds, F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", seconds, wall_literal(_EPOCH))
 
 
 def parse_clock_text(text: Column) -> Column:

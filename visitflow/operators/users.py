@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.functions.times import midnight_before
+from visitflow.functions.times import midnight_before, wall_literal
 from visitflow.schemas import USERS_DIM_COLUMNS
 
 # Attribute name -> sessions column, in the dimension's column order.
@@ -117,7 +117,7 @@ def _revenue_aggs(as_of: dt.date) -> list[Column]:
         F.sum("session_order_cnt").alias("user_total_orders"),
     ]
     for days, label in REVENUE_WINDOWS.items():
-        inside = ts >= F.lit(midnight_before(as_of, days)).cast("timestamp_ntz")
+        inside = ts >= wall_literal(midnight_before(as_of, days))
         aggs.append(F.sum(F.when(inside, F.col("session_revenue")).otherwise(F.lit(0.0))).alias(f"user_{label}_revenue"))
         aggs.append(F.sum(F.when(inside, F.col("session_order_cnt")).otherwise(F.lit(0))).alias(f"user_{label}_orders"))
     return aggs
