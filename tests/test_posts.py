@@ -70,3 +70,12 @@ def test_lenient_coercion(spark):
     assert got[1]["session_duration"] == 12
     assert got[5]["session_revenue"] == 14.5 and got[5]["session_order_cnt"] is None
     assert got[7]["session_city"] == ""
+
+
+def test_reject_reason_counts_add_up(spark, sf001):
+    counts = {(r["kind"], r["reason"]): r["posts"] for r in J.reject_reason_counts(spark, sf001).collect()}
+    assert all(reason for _, reason in counts)
+    sessions = J.session_reject_log(spark, sf001).count()
+    pageviews = J.pageview_reject_log(spark, sf001).count()
+    assert sum(v for (k, _), v in counts.items() if k == "session") == sessions
+    assert sum(v for (k, _), v in counts.items() if k == "pageview") == pageviews
