@@ -174,7 +174,11 @@ def upsert_days(
     batch.withColumn(DAY, day).write.mode("overwrite").parquet(batch_stage)
     batch_days = spark.read.parquet(batch_stage)
     keys = batch_days.select(*key).distinct()
-    touched_old = stored.join(keys, key, "left_semi").select(DAY)
+    # Bound the lookup of old versions by the batch's key range: day files are
+    # range-sorted by key, so Parquet statistics skip row groups outside it.
+    lo, hi = batch_days.agg(F.min(key[0]), F.max(key[0])).collect()[0]
+    candidates = stored.where(F.col(key[0]).between(lo, hi)) if lo is not None else stored.where(F.lit(False))
+    touched_old = candidates.join(keys, key, "left_semi").select(DAY)
     affected = sorted({str(r[0]) for r in batch_days.select(DAY).union(touched_old).distinct().collect()})
     if not affected:
         remove_own_folder(spark, batch_stage)
