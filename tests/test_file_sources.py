@@ -40,3 +40,14 @@ def test_pageview_files_round_trip(spark, sf0001):
     a = sorted(map(repr, back.select(*cols).collect()))
     b = sorted(map(repr, src.collect()))
     assert a == b
+
+
+def test_export_csv_round_trip(spark, sf0001):
+    from visitflow.schemas import EXPORT_COLUMNS
+    from visitflow.sources.export import read_export_csv
+
+    src = read_table(spark, sf0001, "visit_export").select(*EXPORT_COLUMNS)
+    folder = store.scratch_dir(spark, "csv-export")
+    src.write.option("header", True).option("escape", '"').csv(folder)
+    back = read_export_csv(spark, folder).select(*EXPORT_COLUMNS)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.collect()))
