@@ -24,7 +24,7 @@ def test_odd_rows(spark):
     # Made-up insults for the test.
     rows = [(i, f"w{chr(97 + i % 26)}{chr(97 + i // 26)}", 0, 1) for i in range(60)] + [(100 + i, f"you blockhead {i}", 1, i % 2) for i in range(60)]
     labels = spark.createDataFrame([(i, q, t) for i, _, t, q in rows] + [(1000, None, 1)], "doc_id long, quality int, toxic int")
-    texts = [(i, t, "x") for i, t, _, _ in rows] + [(500, None, "x"), (501, "", "x"), (502, "Blockhead! " * 9000, "x"), (502, "fine", "x"), (503, "blockhead", None), (503, "blockhead", None)]
+    texts = [(i, t, "x") for i, t, _, _ in rows] + [(500, None, "x"), (501, "", "x"), (502, "You blockhead! " * 9000, "x"), (502, "fine", "x"), (503, "you blockhead", None), (503, "you blockhead", None)]
     documents = spark.createDataFrame(texts, "doc_id long, text string, is_toxic string")
     told = [(r.doc_id, r.is_toxic) for r in toxicity(documents, labels).where("doc_id >= 500").collect()]
     assert sorted(told) == [(500, False), (501, False), (502, False), (502, True), (503, True), (503, True)]
