@@ -25,7 +25,7 @@ from visitflow.sources.tables import read_table
 
 # Slots of the table that estimates how common a shingle is; 4 bytes each.
 # The estimate only orders shingles, so collisions cost time, never links.
-RARITY_SLOTS = 1 << 20
+RARITY_SLOTS = 1 << 18
 
 
 def _hashed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
@@ -98,9 +98,9 @@ def _rarity(sets: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
     counted = sets.select("shingles").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    found = counted.toPandas()
+    found = counted.toArrow()
     total = np.zeros(RARITY_SLOTS, dtype=np.uint32)
-    total[found["slot"]] = np.minimum(found["n"], np.iinfo(np.uint32).max)
+    total[found["slot"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.uint32).max)
     return total
 
 
@@ -181,11 +181,16 @@ def near_duplicate_components(
     known = shared.join(members, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     apart = known.join(mixed, "signature", "left_semi").select("set_id", "component").distinct()
-    rare = staged(_rare_shingles(staged(sets.join(apart, "set_id"), "sets-apart"), percent), "rare-shingles")
-    more = _links(_pairs_across(rare), sets, percent)
-    members = connected_components(links.union(more), "a", "b").withColumnsRenamed({"node": "set_id"})
-
-    found = found.join(members, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    apart = staged(sets.join(apart, "set_id"), "sets-apart")
+    rare = staged(_rare_shingles(apart, percent), "rare-shingles")
+    # Further links join whole components.
+    more = _links(_pairs_across(rare), apart, percent)
+    for end in ("a", "b"):
+        more = more.join(apart.select(F.col("set_id").alias(end), F.col("component").alias(f"of_{end}")), end)
+    joined = connected_components(more, "of_a", "of_b").withColumnsRenamed({"node": "part", "component": "whole"})
+
+    found = found.join(members, "set_id", "left").withColumn("part", F.coalesce("component", "set_id")).drop("component")
+    found = found.join(joined, "part", "left").withColumn("component", F.coalesce("whole", "part"))
     smallest = found.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
