@@ -25,9 +25,22 @@ DIRECT_SOURCE = ("(direct)", "direct")
 NO_MEDIUM = "(none)"
 
 
+def strict_json(text: Column) -> Column:
+    """The one JSON value that a text holds, as a variant; NULL if anything else is in it.
+
+    The parser stops after the first value. Inside brackets it has to reach the
+    end of the text, and no text closes both kinds of bracket early.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def json_map(text: Column) -> Column:
-    """A JSON object's keys and scalar text; NULL when not a JSON object."""
-    return F.from_json(text, "map<string,string>")
+    """A JSON object's keys and scalar text; NULL when not exactly one JSON object."""
+    is_object = F.schema_of_variant(strict_json(text)).startswith("OBJECT")
+    return F.when(is_object, F.from_json(text, "map<string,string>"))
 
 
 def holds_keys(m: Column, keys: list[str]) -> Column:

@@ -22,9 +22,14 @@ def wall_literal(t: dt.datetime) -> Column:
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
+# Timestamps count microseconds in 64 bits, which bounds the seconds they hold.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000 - 1
+
+
 def epoch_to_wall(seconds: Column) -> Column:
-    """Epoch seconds as a UTC wall time without zone."""
-    return F.timestamp_add("SECOND", seconds, wall_literal(_EPOCH))
+    """Epoch seconds as a UTC wall time without zone; NULL where no timestamp can hold them."""
+    held = F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds)
+    return F.timestamp_add("SECOND", held, wall_literal(_EPOCH))
 
 
 def parse_clock_text(text: Column) -> Column:

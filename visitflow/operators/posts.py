@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.functions.json_fields import strict_json
 from visitflow.functions.times import epoch_to_wall, parse_clock_text
 from visitflow.schemas import PAGEVIEW_COLUMNS, SESSION_COLUMNS
 
@@ -20,7 +21,7 @@ from visitflow.schemas import PAGEVIEW_COLUMNS, SESSION_COLUMNS
 @dataclass(frozen=True)
 class Field:
     name: str
-    kind: str  # "string", "int", "bool" or "number"
+    kind: str  # "string", "int", "epoch" (seconds that a timestamp can hold), "bool" or "number"
     required: bool
 
 
@@ -36,7 +37,7 @@ SESSION_CONTRACT = _fields(
         ("user_id", "string"),
         ("session_id", "string"),
         ("session_sequence_number", "int"),
-        ("session_start_time", "int"),
+        ("session_start_time", "epoch"),
         ("session_browser", "string"),
         ("session_os", "string"),
         ("session_is_mobile", "bool"),
@@ -65,7 +66,7 @@ PAGEVIEW_CONTRACT = _fields(
     [
         ("user_id", "string"),
         ("session_id", "string"),
-        ("session_start_time", "int"),
+        ("session_start_time", "epoch"),
         ("pageview_timestamp", "string"),
         ("hostname", "string"),
         ("page_path", "string"),
@@ -87,7 +88,7 @@ TRUE_TEXTS = ["true", "1", "yes"]
 FALSE_TEXTS = ["false", "0", "no"]
 
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _typed(v: Column, f: Field) -> tuple[Column, Column, Column]:
@@ -101,7 +102,7 @@ def _typed(v: Column, f: Field) -> tuple[Column, Column, Column]:
     text = F.try_variant_get(sub, "$", "string")
     if f.kind == "string":
         return present, is_str, F.when(is_str, text)
-    if f.kind == "int":
+    if f.kind in ("int", "epoch"):
         dbl = F.try_variant_get(sub, "$", "double")
         whole = is_dec & (dbl == F.floor(dbl)) & F.try_variant_get(sub, "$", "long").isNotNull()
         text_int = is_str & text.rlike(_INTEGER_TEXT)
@@ -109,6 +110,8 @@ def _typed(v: Column, f: Field) -> tuple[Column, Column, Column]:
             F.when(is_int | whole, F.try_variant_get(sub, "$", "long"))
             .when(text_int, F.trim(text).try_cast("long"))
         )
+        if f.kind == "epoch":
+            value = F.when(epoch_to_wall(value).isNotNull(), value)
         return present, value.isNotNull(), value
     if f.kind == "bool":
         low = F.lower(F.trim(text))
@@ -119,7 +122,9 @@ def _typed(v: Column, f: Field) -> tuple[Column, Column, Column]:
         )
         return present, value.isNotNull(), value
     if f.kind == "number":
-        value = F.when(is_int | is_dec, F.try_variant_get(sub, "$", "double")).when(is_str, F.trim(text).try_cast("double"))
+        value = F.when(is_int | is_dec, F.try_variant_get(sub, "$", "double")).when(
+            is_str & text.rlike(_NUMBER_TEXT), F.trim(text).try_cast("double")
+        )
         return present, value.isNotNull(), value
     raise ValueError(f"unknown field kind {f.kind!r}")
 
@@ -130,7 +135,7 @@ def validate(posts: DataFrame, contract: list[Field]) -> DataFrame:
     Typed fields are NULL where absent, null or badly typed; a text field is
     taken only from a JSON string.
     """
-    v = F.try_parse_json(F.col("body"))
+    v = strict_json(F.col("body"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     typed = {}
     reason = None

@@ -102,7 +102,7 @@ def upsert_sessions(
     """
     rows = as_stored(batch, SESSION_COLUMNS, SESSION_KEY, store.new_load_id())
     return store.upsert_days(
-        spark, name, rows, SESSION_KEY, session_day(), replace=newer_arrival() if by_arrival else None,
+        spark, name, rows, SESSION_KEY, session_day(), replace=newer_arrival() if by_arrival else None, latest=F.struct(ARRIVED_AT, ARRIVED_POST),
         stage_root=stage_root, schema=SESSION_TABLE_SCHEMA,
     )
 
@@ -110,7 +110,7 @@ def upsert_sessions(
 def upsert_pageviews(spark: SparkSession, name: str, batch: DataFrame, stage_root: str, *, by_arrival: bool = False) -> dict:
     rows = as_stored(batch, PAGEVIEW_COLUMNS, PAGEVIEW_KEY, store.new_load_id())
     return store.upsert_days(
-        spark, name, rows, PAGEVIEW_KEY, pageview_day(), replace=newer_arrival() if by_arrival else None,
+        spark, name, rows, PAGEVIEW_KEY, pageview_day(), replace=newer_arrival() if by_arrival else None, latest=F.struct(ARRIVED_AT, ARRIVED_POST),
         stage_root=stage_root, schema=PAGEVIEW_TABLE_SCHEMA,
     )
 

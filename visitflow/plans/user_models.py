@@ -149,8 +149,8 @@ USER_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def most_used_sql(attribute: str) -> str:
-    """DuckDB reference SQL for one preference, stated with the correlated
-    maximum filter of the original model."""
+    """DuckDB reference SQL for one preference: the greatest value, and the
+    largest session count of any one value."""
     c = U.PREFERENCE_ATTRIBUTES[attribute]
     return f"""
 WITH counts AS (
@@ -158,8 +158,8 @@ WITH counts AS (
   FROM session_store GROUP BY user_id, {c}
 )
 SELECT user_id, MAX(v) AS most_used_{attribute}, MAX(n) AS most_used_{attribute}_count
-FROM counts c1
-WHERE n = (SELECT MAX(n) FROM counts c2 WHERE c2.user_id = c1.user_id AND c2.v = c1.v)
+FROM counts
+WHERE v IS NOT NULL
 GROUP BY user_id
 """
 

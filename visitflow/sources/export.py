@@ -17,9 +17,6 @@ from visitflow.schemas import EXPORT_COLUMNS
 
 EXPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
 
-# Longest export line the CSV reader accepts, in characters.
-MAX_LINE_CHARS = 5_000_000
-
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet export with a row reference column."""
@@ -34,7 +31,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(EXPORT_SCHEMA)
         .option("header", True)
         .option("escape", '"')
-        .option("maxCharsPerColumn", MAX_LINE_CHARS)
+        .option("multiLine", True)
         .option("nullValue", "\u0000")
         .csv(path)
     )

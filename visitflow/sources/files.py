@@ -44,7 +44,7 @@ PAGEVIEW_FILE_SCHEMA = T.StructType(
 
 # Quoted empty fields are empty text and unquoted empty fields are NULL: the
 # null marker is set to a character that never occurs in the files.
-CSV_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "multiLine": False, "nullValue": "\u0000"}
+CSV_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "multiLine": True, "nullValue": "\u0000"}
 
 
 def _read_csv_files(spark: SparkSession, path: str, schema: T.StructType, glob: str) -> DataFrame:

@@ -31,10 +31,11 @@ def read_posted_json_arrays(spark: SparkSession, path: str, glob: str = "*.json"
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
     )
+    damaged = F.raise_error(F.concat(F.lit("not a JSON array: "), "_path")).cast("array<string>")
     elements = files.select(
         "_path",
         "_mtime",
-        F.posexplode(F.from_json(F.col("value"), "array<string>")).alias("pos", "body"),
+        F.posexplode(F.coalesce(F.from_json(F.col("value"), "array<string>"), damaged)).alias("pos", "body"),
     )
     order = files.select("_path", "_mtime").withColumn(
         "_rank", F.row_number().over(Window.orderBy("_mtime", "_path")).cast("long")

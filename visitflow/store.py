@@ -88,6 +88,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder created earlier in the same call."""
     fs, p = _fs(spark, path)
@@ -130,20 +135,15 @@ def read_day_table(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.parquet(path)
 
 
-def _partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """Values of the ``column=value`` sub-folders of a folder (a listing, not a job)."""
-    fs, p = _fs(spark, folder)
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(column + "="):
-            out.append(name.split("=", 1)[1])
-    return out
+def _staged_days(days: DataFrame, stage_root: str) -> str:
+    """Write distinct days to a new staging folder and return it."""
+    path = f"{stage_root.rstrip('/')}/days-{uuid.uuid4().hex[:10]}"
+    days.distinct().write.parquet(path)
+    return path
 
 
-def table_days(spark: SparkSession, path: str) -> list[str]:
-    """Days of a fact that hold rows."""
-    return sorted(str(r[0]) for r in read_day_table(spark, path).select(DAY).distinct().collect())
+def _day_texts(days: DataFrame) -> list[str]:
+    return sorted(r[0] for r in days.select(F.col(DAY).cast("string")).collect() if r[0] is not None)
 
 
 def upsert_days(
@@ -154,6 +154,7 @@ def upsert_days(
     day: Column,
     *,
     replace: Column | None = None,
+    latest: Column | None = None,
     stage_root: str,
     schema: T.StructType | None = None,
 ) -> dict:
@@ -161,7 +162,9 @@ def upsert_days(
 
     A batch row replaces the stored row with the same key, or is inserted.
     ``replace``, if given, is a condition over ``new.*`` and ``old.*``
-    columns; where it is false the stored row is kept. Only the affected
+    columns; where it is false the stored row is kept. A merge that broke off
+    between its writes can leave two stored rows of one key; ``latest`` orders
+    them, and running the merge again keeps the last one. Only the affected
     days are rewritten: Spark's dynamic partition overwrite swaps in the
     merged rows of each day, and a day left without rows is overwritten
     with an empty file set, so readers see exactly the merged table.
@@ -179,16 +182,20 @@ def upsert_days(
     lo, hi = batch_days.agg(F.min(key[0]), F.max(key[0])).collect()[0]
     candidates = stored.where(F.col(key[0]).between(lo, hi)) if lo is not None else stored.where(F.lit(False))
     touched_old = candidates.join(keys, key, "left_semi").select(DAY)
-    affected = sorted({str(r[0]) for r in batch_days.select(DAY).union(touched_old).distinct().collect()})
+    # Days stay inside Spark, as they can lie beyond what Python's dates hold.
+    affected_days = spark.read.parquet(_staged_days(batch_days.select(DAY).union(touched_old), stage_root))
+    affected = _day_texts(affected_days)
     if not affected:
         remove_own_folder(spark, batch_stage)
         return {"rewritten_days": [], "emptied_days": []}
 
-    old_rows = stored.where(F.col(DAY).isin([dt.date.fromisoformat(d) for d in affected]))
+    old_rows = stored.join(affected_days, DAY, "left_semi").select(*table_cols)
     if replace is None:
         merged = old_rows.join(keys, key, "left_anti").unionByName(batch_days, allowMissingColumns=True)
     else:
-        old = old_rows.alias("old")
+        held = old_rows.join(keys, key, "left_semi").groupBy(*[F.col(k).alias(f"_{k}") for k in key])
+        held = held.agg(F.max_by(F.struct(*table_cols), latest if latest is not None else F.col(DAY)).alias("row"))
+        old = held.select("row.*").alias("old")
         new = batch_days.alias("new")
         paired = old.join(new, [F.col(f"old.{k}") == F.col(f"new.{k}") for k in key], "full_outer")
         new_wins = F.col(f"new.{key[0]}").isNotNull() & (
@@ -198,14 +205,14 @@ def upsert_days(
         for c in table_cols:
             new_c = F.col(f"new.{c}") if c in batch_days.columns else F.lit(None)
             chosen.append(F.when(new_wins, new_c).otherwise(F.col(f"old.{c}")).alias(c))
-        merged = paired.select(*chosen)
+        merged = paired.select(*chosen).union(old_rows.join(keys, key, "left_anti").select(*table_cols))
 
     # The merged days are staged in full (a few plain files) before any live
     # day is replaced; the swap then reads only the staged copy.
     stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:10]}"
     merged.select(*table_cols).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
-    kept = {str(r[0]) for r in staged.select(DAY).distinct().collect()}
+    kept = set(_day_texts(staged.select(DAY).distinct()))
     (
         spread_by_day(staged.select(*table_cols), key)
         .write.mode("overwrite")
