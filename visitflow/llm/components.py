@@ -30,6 +30,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     )
     before = None
     while before != (now := _state(edges)):
+        if not now[0]:
+            break
         before = now
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
