@@ -115,27 +115,36 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
                 order = np.lexsort((own, table.value[_slot(own)]))
                 needed = len(own) - -(-percent * len(own) // 100) + 1
                 rare = own[order[:needed]]
+                same = [batch.column(0)[row].as_py(), batch.column(1)[row].as_py(), len(own)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rare)] + [pa.array(np.full(len(rare), batch.column(i)[row].as_py())) for i in (0, 1)],
-                    ["shingle", "set_id", "component"],
+                    [pa.array(rare), pa.array(len(own) - np.arange(len(rare))), *[pa.array(np.full(len(rare), v)) for v in same]],
+                    ["shingle", "n_left", "set_id", "component", "n"],
                 )
 
-    return sets.select("set_id", "component", "shingles").mapInArrow(run, "shingle long, set_id long, component long")
+    return sets.select("set_id", "component", "shingles").mapInArrow(
+        run, "shingle long, n_left long, set_id long, component long, n long"
+    )
 
 
-def _pairs_across(rows: DataFrame) -> DataFrame:
+def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a shingle but no component.
 
     The largest component of each shingle's group is never paired with itself,
-    so a large group of copies meets only the few sets outside it.
+    so a large group of copies meets only the few sets outside it. The first
+    shingle that two sets share, in order of rarity, leaves room for no more
+    common ones than either set has from there on; a pair with too little room
+    at each shared shingle is no link. That rules out texts that have only a
+    frequent passage in common.
     """
+    enough = F.expr(f"(100 + {percent}) * least(x.n_left, y.n_left) >= {percent} * (x.n + y.n)")
     sizes = rows.groupBy("shingle", "component").count()
-    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("n"))
-    rows = rows.join(largest.where("n > 1"), "shingle")
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    rows = rows.join(largest.where("parts > 1"), "shingle")
     few = rows.where("component != largest").alias("x")
     return (
         few.join(rows.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
         .where("x.component != y.component and (y.component = y.largest or x.set_id < y.set_id)")
+        .where(enough)
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
         .distinct()
     )
@@ -184,7 +193,7 @@ def near_duplicate_components(
     apart = staged(sets.join(apart, "set_id"), "sets-apart")
     rare = staged(_rare_shingles(apart, percent), "rare-shingles")
     # Further links join whole components.
-    more = _links(_pairs_across(rare), apart, percent)
+    more = _links(_pairs_across(rare, percent), apart, percent)
     for end in ("a", "b"):
         more = more.join(apart.select(F.col("set_id").alias(end), F.col("component").alias(f"of_{end}")), end)
     joined = connected_components(more, "of_a", "of_b").withColumnsRenamed({"node": "part", "component": "whole"})
