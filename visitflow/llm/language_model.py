@@ -29,7 +29,7 @@ DEPTH = 4
 BLOCK_BYTES = 24 << 20
 
 WORD, BYTES = 0, 1
-# log(2k)! / (4^k k!) and the like, for the estimator of n zeros and m ones.
+# What the estimator adds to the counts of zeros and of ones.
 _HALF = 0.5
 
 
