@@ -23,8 +23,9 @@ from visitflow.llm.shingles import grouped, word_hashes
 from visitflow.llm.staging import staged
 from visitflow.sources.tables import read_table
 
-# Context length in bytes.
-DEPTH = 4
+# Context length in bytes: most words of the texts with the space before them
+# fit. A context, its next byte and a flag share 64 bits, so 6 is the most.
+DEPTH = 6
 # Bytes of text in a block, on average.
 BLOCK_BYTES = 24 << 20
 
@@ -96,23 +97,26 @@ def tree_probabilities(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Log10 probability of the last byte of each key after the bytes before it.
 
     ``keys`` are the distinct keys with one byte right before the last in
-    common, so the tree below that byte is whole.
+    common, so the tree below that byte is whole. Each bit position has a tree
+    of its own.
     """
     keys = keys.astype(np.int64)
     byte, context = keys & 255, keys >> 8
-    bits = np.arange(8)
-    node = (1 << bits) | (byte[:, None] >> (8 - bits))
-    bit = (byte[:, None] >> (7 - bits)) & 1
+    return sum((np.log10(_bit_chance(context, byte, counts, bit)) for bit in range(8)), np.zeros(len(keys)))
+
+
+def _bit_chance(context: np.ndarray, byte: np.ndarray, counts: np.ndarray, position: int) -> np.ndarray:
+    """Probability of one bit of each byte after its higher bits and its context."""
+    node = (1 << position) | (byte >> (8 - position))
+    bit = (byte >> (7 - position)) & 1
     below, chance = None, None
     for depth in range(DEPTH, 0, -1):
         # A context keeps its last bytes; a node is a context with the bits so far.
-        states = ((context & ((1 << 8 * depth) - 1))[:, None] << 8) | node
-        known, place = np.unique(states, return_inverse=True)
-        place = place.reshape(states.shape)
-        ones = np.bincount(place.ravel(), weights=(bit * counts[:, None]).ravel(), minlength=len(known))
-        total = np.bincount(place.ravel(), weights=np.repeat(counts, 8), minlength=len(known))
+        known, place = np.unique(((context & ((1 << 8 * depth) - 1)) << 8) | node, return_inverse=True)
+        ones = np.bincount(place, weights=bit * counts, minlength=len(known))
+        total = np.bincount(place, weights=counts, minlength=len(known))
         alone = _log_kt(total - ones, ones)
-        estimate = np.where(bit == 1, ones[place] + _HALF, (total - ones)[place] + _HALF) / (total[place] + 1)
+        estimate = (np.where(bit == 1, ones[place], (total - ones)[place]) + _HALF) / (total[place] + 1)
         if below is None:
             weighted, chance = alone, estimate
         else:
@@ -123,7 +127,7 @@ def tree_probabilities(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
             own = np.exp(alone - np.log(2) - weighted)[place]
             chance = own * estimate + (1 - own) * chance
         below = known, weighted
-    return np.log10(chance).sum(axis=1)
+    return chance
 
 
 def _model(group: pa.Table) -> pa.Table:
