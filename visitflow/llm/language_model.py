@@ -23,11 +23,11 @@ from visitflow.llm.shingles import grouped, word_hashes
 from visitflow.llm.staging import staged
 from visitflow.sources.tables import read_table
 
-# Context length in bytes: most words of the texts with the space before them
-# fit. A context, its next byte and a flag share 64 bits, so 6 is the most.
-DEPTH = 6
-# Bytes of text in a block, on average.
-BLOCK_BYTES = 24 << 20
+# Context length in bytes. A context, its next byte and a flag share 64 bits, so
+# 6 is the most; each further byte triples the contexts that blocks ask for.
+DEPTH = 5
+# Bytes of text in a block, on average. Larger blocks ask for less in all.
+BLOCK_BYTES = 64 << 20
 
 WORD, BYTES = 0, 1
 # What the estimator adds to the counts of zeros and of ones.
