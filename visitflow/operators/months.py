@@ -50,22 +50,15 @@ def export_month_slice(raw: DataFrame, month: dt.date) -> DataFrame:
     return raw.where(in_range).select(*EXPORT_COLUMNS)
 
 
-def split_by_month(raw: DataFrame, path: str, fmt: str = "parquet", spread: int = 8) -> None:
+def split_by_month(raw: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write the export as one folder per month (``month=yyyy-MM-dd``), each
     row keeping all its text columns and its ``month_start`` value.
 
-    Rows are shuffled by month and a hash of the visit spread over
-    ``spread`` slots, so a heavy month is written by several tasks and each
-    task writes few files.
+    Rows are gathered by month, and a month is split over as many tasks as
+    its size asks for.
     """
-    out = with_month(raw.select(*EXPORT_COLUMNS))
-    slot = F.pmod(F.xxhash64("fullVisitorId", "visitId"), F.lit(spread))
-    writer = (
-        out.withColumn("month", F.col("month_start"))
-        .repartition(F.col("month"), slot)
-        .write.mode("overwrite")
-        .partitionBy("month")
-    )
+    out = with_month(raw.select(*EXPORT_COLUMNS)).withColumn("month", F.col("month_start"))
+    writer = out.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
     if fmt == "csv":
         writer.option("header", True).option("escape", '"').csv(path)
     else:

@@ -77,14 +77,11 @@ def preference_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_users_dim(spark: SparkSession, dim: DataFrame, name: str, buckets: int = 5) -> DataFrame:
-    """Full refresh of the stored dimension as a managed Parquet table bucketed by user_id."""
-    (
-        dim.repartition(buckets, "user_id")
-        .write.mode("overwrite")
-        .format("parquet")
-        .bucketBy(buckets, "user_id")
-        .saveAsTable(name)
-    )
+    """Full refresh of the stored dimension as a managed Parquet table bucketed by user_id.
+
+    The size of the dimension decides how many tasks write it; a large bucket has several files.
+    """
+    dim.hint("rebalance").write.mode("overwrite").format("parquet").bucketBy(buckets, "user_id").saveAsTable(name)
     return spark.table(name).select(*USERS_DIM_COLUMNS)
 
 
