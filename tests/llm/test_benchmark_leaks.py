@@ -41,10 +41,17 @@ def test_changed_values(spark):
     rows = [(i, t, "x") for i, t in enumerate(docs)] + [(0, docs[0], "y")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(1, ITEM), (1, ITEM), (2, None), (3, "too short")], "item_id long, text string")
-    got = benchmark_leaks(documents, benchmark).collect()
-    assert [(r.doc_id, r.item_id, r.n_slots, r.n_changed) for r in got] == [(0, 1, 7, 6)]
+    got = sorted(benchmark_leaks(documents, benchmark).collect())
+    assert [(r.doc_id, r.item_id, r.n_slots, r.n_changed) for r in got] == [(0, 1, 7, 6), (2, 1, 4, 0)]
     kept = without_leaks(documents, benchmark)
     assert kept.columns == documents.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6]
     assert benchmark_leaks(documents.limit(0), benchmark).count() == 0
     assert benchmark_leaks(documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_copies_at_any_place(spark):
+    short = "Which river runs through the old town?"
+    documents = spark.createDataFrame([(n, "well " * n + short) for n in range(7)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, short)], "item_id long, text string")
+    assert sorted(r.doc_id for r in benchmark_leaks(documents, benchmark).collect()) == list(range(7))

@@ -2,9 +2,9 @@
 
 Texts are reduced to templates: numbers, units and names become typed
 placeholders, case and punctuation go. Windows of the benchmark's templates are
-joined by hash with those of the documents. A document gives windows that do not
-overlap and an item all of its own, so a copy of twice a window's length is
-certain to match. Each match lays the item beside the document: enough of its
+joined by hash with those of the documents. Both give a window at every word, so
+one unchanged run of a window's length is certain to match. Each match lays the
+item beside the document: enough of its
 words must agree, and at its placeholders one value of the item must always have
 become the same value in the document.
 """
@@ -56,16 +56,16 @@ def template_words(text: Column) -> Column:
     return plain_words(F.regexp_replace(united, _NAME, NAME))
 
 
-def _with_windows(texts: DataFrame, text: str, place: str, step: int) -> DataFrame:
-    """Every ``step``-th window of each text's template, its place and hash, instead of the text.
+def _with_windows(texts: DataFrame, text: str, place: str) -> DataFrame:
+    """The place and hash of each window of the texts' templates, instead of the texts.
 
     The words are a column of their own, as a function of each window's place
     would otherwise derive them again and again.
     """
     words = texts.withColumn("words", template_words(F.col(text))).drop(text)
-    starts = F.sequence(F.lit(1), F.size("words") - WINDOW + 1, F.lit(step))
-    windows = F.transform(starts, lambda i: F.struct(i.alias(place), F.xxhash64(F.slice("words", i, F.lit(WINDOW))).alias("window")))
-    return words.select("*", F.inline(F.when(F.size("words") >= WINDOW, windows))).drop("words")
+    starts = F.sequence(F.lit(1), F.size("words") - WINDOW + 1)
+    windows = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, F.lit(WINDOW))))
+    return words.select("*", F.posexplode(F.when(F.size("words") >= WINDOW, windows)).alias(place, "window")).drop("words")
 
 
 def benchmark_leaks(
@@ -87,9 +87,10 @@ def benchmark_leaks(
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item")).distinct()
     items = items.withColumn("item_key", F.xxhash64("item_id", "item"))
-    wanted = _with_windows(items, "item", "at", 1)
+    # Written, so that its size is known and a small one need not move the documents' windows.
+    wanted = staged(_with_windows(items, "item", "at").select("item_key", "at", "window"), "benchmark-windows")
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    held = _with_windows(texts, "text", "place", WINDOW)
+    held = _with_windows(texts, "text", "place")
     # Written, so that its size is known when the texts are fetched again.
     copies = held.join(wanted, "window").select("doc_id", "text_key", "item_key", (F.col("place") - F.col("at")).alias("shift"))
     copies = staged(copies.distinct(), "benchmark-copies")
