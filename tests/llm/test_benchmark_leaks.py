@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from visitflow.llm.benchmark_leaks import benchmark_leaks, find_benchmark_leaks, plain_words, template_words, without_leaks
+from visitflow.llm.benchmark_leaks import benchmark_leaks, evened, find_benchmark_leaks, plain_words, template_words, without_leaks
 from visitflow.sources.tables import read_table
 
 
@@ -19,12 +19,12 @@ ITEM = "A farmer named Tom has 12 apples and gives Anna 5 apples. How many apple
 
 
 def test_templates_align_with_words(spark):
-    texts = [ITEM, "It weighs 3.5 kg, or 7,700 g - see Annex B2 | no", "5km and 10 Miles. The \"End\"", "", " x ", "ÉTÉ à Paris 12ft"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string").select(template_words(F.col("t")).alias("a"), plain_words(F.col("t")).alias("b"))
+    texts = [ITEM, "It weighs 3.5 kg, or 7,700 g - see Annex B2 | no", "5km and 10 Miles. The \"End\"", "", " x ", "ÉTÉ à Paris 12ft", "at 12 M Smith and Mary Ann Lee-Day"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(evened(F.col("t")).alias("t")).select(template_words(F.col("t")).alias("a"), plain_words(F.col("t")).alias("b"))
     rows = df.collect()
     assert rows[0].a[:8] == ["a", "farmer", "named", "0n", "has", "0", "apples", "and"]
     assert rows[1].a[:6] == ["it", "weighs", "0", "0u", "or", "0"]
-    assert rows[2].a[:4] == ["00u", "and", "0", "0u"]
+    assert rows[2].a[:4] == ["0", "0u", "and", "0"]
     assert all(len(r.a) == len(r.b) for r in rows)
 
 
@@ -42,7 +42,7 @@ def test_changed_values(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(1, ITEM), (1, ITEM), (2, None), (3, "too short")], "item_id long, text string")
     got = sorted(benchmark_leaks(documents, benchmark).collect())
-    assert [(r.doc_id, r.item_id, r.n_slots, r.n_changed) for r in got] == [(0, 1, 7, 6), (2, 1, 4, 0)]
+    assert [(r.doc_id, r.item_id, r.n_slots, r.n_changed) for r in got] == [(0, 1, 7, 6), (2, 1, 7, 0)]
     kept = without_leaks(documents, benchmark)
     assert kept.columns == documents.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6]
@@ -55,3 +55,16 @@ def test_short_copies_at_any_place(spark):
     documents = spark.createDataFrame([(n, "well " * n + short) for n in range(7)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, short)], "item_id long, text string")
     assert sorted(r.doc_id for r in benchmark_leaks(documents, benchmark).collect()) == list(range(7))
+
+
+def test_inserted_words(spark):
+    docs = [
+        ITEM.replace("Tom", "Mary Ann").replace("Anna", "Bob Lee").replace("3 days", "4days"),
+        "A farmer who is named Tom has now 12 apples and gives Anna 5 apples. So how many apples then does Tom have left after 3 days?",
+        "How many apples does it take? A farmer in town has none.",
+    ]
+    documents = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    got = sorted(benchmark_leaks(documents, benchmark).collect())
+    assert [(r.doc_id, r.n_changed) for r in got] == [(0, 4), (1, 0)]
+    assert got[0].coverage == 1

@@ -4,13 +4,16 @@ Texts are reduced to templates: numbers, units and names become typed
 placeholders, case and punctuation go. Windows of the benchmark's templates are
 joined by hash with those of the documents. Both give a window at every word, so
 one unchanged run of a window's length is certain to match. Each match lays the
-item beside the document: enough of its
-words must agree, and at its placeholders one value of the item must always have
-become the same value in the document.
+item beside the document. Inserted or missing words move the rest of a copy, so
+shorter runs count a few words further on or back too. Enough of the item's words
+must agree, and at its placeholders one value of the item must always
+have become the same value in the document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from visitflow.sources.tables import read_table
 WINDOW = 6
 # Share of an item's words that a document must hold in place.
 COVERAGE = 0.5
+# Words that must agree in a row to count where a copy has moved.
+MOVED = 3
 
 UNITS = [
     "mm", "cm", "m", "km", "in", "inch", "inches", "ft", "foot", "feet", "yd", "yard", "yards", "mile", "miles",
@@ -37,7 +42,7 @@ NUMBER, UNIT, NAME = "0", "0u", "0n"
 # of a text are ruled out at once.
 _NAME = r"\p{Lu}(?<=[^.!?\s]['\"(]?[ \t]['\"(]?\p{Lu})\p{L}*"
 _NUMBER = r"\d(?:\d|[.,](?=\d))*"
-_UNIT = rf"0([ \t]?)(?i:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])"
+_UNIT = rf"(?i:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])"
 _MARKS = r"[!-/:-@\[-`{-~\u2010-\u2027\u00ab\u00bb\u00a1\u00bf]+"
 
 
@@ -46,13 +51,19 @@ def plain_words(text: Column) -> Column:
     return F.split(F.btrim(F.regexp_replace(F.lower(text), _MARKS, ""), F.lit(" \t\r\n")), r"\s+")
 
 
+def evened(text: Column) -> Column:
+    """The text with a unit as a word of its own and a name of several words as one."""
+    apart = F.regexp_replace(text, rf"(\d)[ \t\u00a0-]?({_UNIT})", "$1 $2")
+    return F.regexp_replace(apart, rf"({_NAME})[ \t](?=\p{{Lu}})", "$1")
+
+
 def template_words(text: Column) -> Column:
-    """The same words with placeholders for numbers, for units after them and for names.
+    """The words of an evened text with placeholders for numbers, for units after them and for names.
 
     A capital letter starts a name unless a sentence or a line starts there.
     """
     numbered = F.regexp_replace(text, _NUMBER, NUMBER)
-    united = F.regexp_replace(numbered, _UNIT, f"{NUMBER}$1{UNIT}")
+    united = F.regexp_replace(numbered, f"{NUMBER} {_UNIT}", f"{NUMBER} {UNIT}")
     return plain_words(F.regexp_replace(united, _NAME, NAME))
 
 
@@ -62,12 +73,60 @@ def _with_windows(texts: DataFrame, text: str, place: str) -> DataFrame:
     The words are a column of their own, as a function of each window's place
     would otherwise derive them again and again.
     """
-    words = texts.withColumn("words", template_words(F.col(text))).drop(text)
+    words = texts.withColumn("words", template_words(evened(F.col(text)))).drop(text)
     starts = F.sequence(F.lit(1), F.size("words") - WINDOW + 1)
     windows = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, F.lit(WINDOW))))
     return words.select("*", F.posexplode(F.when(F.size("words") >= WINDOW, windows)).alias(place, "window")).drop("words")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _runs_marked(marks: Column, length: int, mark: str) -> Column:
+    """Each 1 in a run of at least ``length`` ones becomes ``mark``."""
+    return F.regexp_replace(marks, rf"(?:(?=1{{{length}}})|\G(?!^))1", mark)
+
+
+def _agreement(shift: Column) -> Column:
+    """A digit for each word of the item, by the run of agreeing words that it is in.
+
+    The document's words stand ``shift`` places further on. 0: differs, 1: a run
+    shorter than MOVED, 2: shorter than a window, 3: a window or longer.
+    """
+
+    def same(i: Column) -> Column:
+        equal = (F.get("old", i) == F.get("new", i + shift)) | (F.get("was", i) == F.get("is", i + shift))
+        return F.when(equal, "1").otherwise("0")
+
+    marks = F.array_join(F.transform(F.sequence(F.lit(0), F.size("old") - 1), same), "")
+    return _runs_marked(_runs_marked(marks, WINDOW, "3"), MOVED, "2")
+
+
+def _words_found() -> Column:
+    """The item's words that the document holds, each by the nearest shift that has it.
+
+    At the shift of the match itself single words count. Others count up to half
+    of the item's length away, and there only in runs.
+    """
+    away = F.transform(F.sequence(F.lit(0), F.size("old")), lambda k: F.when(k % 2 == 0, -F.shiftright(k, 1)).otherwise(F.shiftright(k + 1, 1)))
+    laid = F.transform(away, lambda a: F.struct((F.col("shift") + a).alias("shift"), F.when(a == 0, "1").otherwise("2").alias("least"), _agreement(F.col("shift") + a).alias("marks")))
+
+    def word(i: Column, laid: Column) -> Column:
+        def mark(at: Column) -> Column:
+            return F.substring(at["marks"], i + 1, F.lit(1))
+
+        def found(at: Column) -> Column:
+            slot = F.get("old", i).contains("0")
+            return F.when(at.isNotNull(), F.struct(slot.alias("slot"), F.get("was", i).alias("was"), F.get("is", i + at["shift"]).alias("is")))
+
+        return _let(F.get(F.filter(laid, lambda at: mark(at) >= at["least"]), F.lit(0)), found)
+
+    words = _let(laid, lambda laid: F.transform(F.sequence(F.lit(0), F.size("old") - 1), lambda i: word(i, laid)))
+    return F.filter(words, lambda w: w.isNotNull())
+
+
 def benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -93,20 +152,17 @@ def benchmark_leaks(
     held = _with_windows(texts, "text", "place")
     # Written, so that its size is known when the texts are fetched again.
     copies = held.join(wanted, "window").select("doc_id", "text_key", "item_key", (F.col("place") - F.col("at")).alias("shift"))
-    copies = staged(copies.distinct(), "benchmark-copies")
+    copies = copies.groupBy("doc_id", "text_key", "item_key").agg(F.collect_set("shift").alias("shifts"))
+    copies = staged(copies, "benchmark-copies")
 
     texts = texts.select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "text")
     beside = copies.join(texts, F.expr("text_key = own_key and doc_id <=> own_id")).join(items, "item_key")
+    beside = beside.withColumns({"item": evened(F.col("item")), "text": evened(F.col("text"))})
     words = {"old": template_words(F.col("item")), "new": template_words(F.col("text")), "was": plain_words(F.col("item")), "is": plain_words(F.col("text"))}
-    beside = beside.withColumns(words)
-    # The item's words from ``from`` on stand ``shift`` words later in the document.
-    beside = beside.withColumn("from", F.greatest(F.lit(0), -F.col("shift")))
-    length = F.least(F.size("old") - F.col("from"), F.size("new") - F.col("from") - F.col("shift"))
-    begin = {"old": F.col("from") + 1, "was": F.col("from") + 1, "new": F.col("from") + F.col("shift") + 1, "is": F.col("from") + F.col("shift") + 1}
-    pairs = F.arrays_zip(*[F.slice(name, begin[name], length).alias(name) for name in words])
-    same = F.filter(pairs, lambda p: p["old"] == p["new"])
-    compared = beside.select("doc_id", "text_key", "item_id", F.size("old").alias("n_words"), same.alias("same"))
-    slots = F.transform(F.filter("same", lambda p: p["old"].contains("0")), lambda p: F.struct(p["was"].alias("was"), p["is"].alias("is")))
+    beside = beside.withColumns(words).select("doc_id", "text_key", "item_id", *words, F.explode("shifts").alias("shift"))
+    # A generator of one row keeps the words found from being derived again for each use.
+    compared = beside.select("doc_id", "text_key", "item_id", F.size("old").alias("n_words"), F.explode(F.array(_words_found())).alias("same"))
+    slots = F.transform(F.filter("same", lambda w: w["slot"]), lambda w: F.struct(w["was"].alias("was"), w["is"].alias("is")))
     compared = compared.withColumn("slots", slots).withColumn("coverage", F.size("same") / F.col("n_words"))
     values = F.array_distinct("slots")
     return (
