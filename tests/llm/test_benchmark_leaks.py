@@ -68,3 +68,10 @@ def test_inserted_words(spark):
     got = sorted(benchmark_leaks(documents, benchmark).collect())
     assert [(r.doc_id, r.n_changed) for r in got] == [(0, 4), (1, 0)]
     assert got[0].coverage == 1
+
+
+def test_own_text_after_a_partial_copy(spark):
+    item = "The old mill has 12 wheels and each of them turns 30 times before noon, so we count 12 wheels and 30 turns"
+    copy = "The old mill has 12 wheels and each of them turns 30 times before noon, yet they heard 7 geese or 9 ducks"
+    documents = spark.createDataFrame([(1, copy)], "doc_id long, text string")
+    assert benchmark_leaks(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).count() == 1

@@ -6,7 +6,7 @@ joined by hash with those of the documents. Both give a window at every word, so
 one unchanged run of a window's length is certain to match. Each match lays the
 item beside the document. Inserted or missing words move the rest of a copy, so
 shorter runs count a few words further on or back too. Enough of the item's words
-must agree, and at its placeholders one value of the item must always
+must agree, and in runs of a window's length one value of the item must always
 have become the same value in the document.
 """
 
@@ -118,7 +118,7 @@ def _words_found() -> Column:
             return F.substring(at["marks"], i + 1, F.lit(1))
 
         def found(at: Column) -> Column:
-            slot = F.get("old", i).contains("0")
+            slot = F.get("old", i).contains("0") & (mark(at) == "3")
             return F.when(at.isNotNull(), F.struct(slot.alias("slot"), F.get("was", i).alias("was"), F.get("is", i + at["shift"]).alias("is")))
 
         return _let(F.get(F.filter(laid, lambda at: mark(at) >= at["least"]), F.lit(0)), found)
