@@ -33,3 +33,17 @@ def test_templates_without_an_article_element(spark):
     assert got[:5] == [(i, f"Body <{i}> of the page\n\none\n\ntwo\n\n{long}") for i in range(5)]
     assert got[5:] == [(10, ""), (11, ""), (12, "plain & simple"), (13, "open bold line"), (14, "kept"), (14, "kept")]
     assert page_texts(df.limit(0)).count() == 0
+
+
+def test_furniture_words_in_the_names_of_whole_pages(spark):
+    text = "<p>" + "kept text " * 9 + "</p>"
+    bodies = [
+        f'<html class="nav-open"><body class="home has-sidebar"><article class="post comments-open">{text}</article></body></html>',
+        f'<body><div class="page has-sidebar"><main class="menu">{text}<div class="share">cut</div></main></div>end</body>',
+        f'<body><div id="menu-page"><div class="related"><article>{text}</article></div></div>end</body>',
+        f'<body><div class="has-sidebar"><div class="text share-on">{text}</div><div class="sidebar">cut</div></div></body>',
+        f'<body><div class="text">{text}</div><div class="comments">{"cut " * 900}</div></body>',
+        f'<body><article>{text}</article><div class="related"><article>{"cut " * 900}</article></div></body>',
+    ]
+    df = spark.createDataFrame([(i, f"http://{i}.example/", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_texts(df).collect()} == dict.fromkeys(range(6), ("kept text " * 9).strip())

@@ -36,6 +36,8 @@ FURNITURE = {
 }
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements that no class or id makes furniture.
+CORE = {"html", "body", "main", "article"}
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3",
     "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
@@ -69,7 +71,7 @@ def parts(html: str) -> Iterator[tuple[str, str, str]]:
 
 
 def is_furniture(name: str, names: str) -> bool:
-    return name in SKIPPED or bool(names) and not FURNITURE.isdisjoint(re.split(r"[^a-z]+", names))
+    return name in SKIPPED or bool(names) and name not in CORE and not FURNITURE.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 def tag_of(name: str, names: str) -> str:
@@ -77,32 +79,89 @@ def tag_of(name: str, names: str) -> str:
     return f"{name} {re.sub(r'[0-9]+', '', names)}".strip()
 
 
-def article_parts(html: str) -> Iterator[tuple[str, str, str]]:
-    """The parts outside page furniture; an element left open ends with the page."""
-    inside, depth = "", 0
-    for kind, name, value in parts(html):
+def outside_furniture(found: list[tuple[str, str, str]], wrappers: set[int]) -> Iterator[tuple[int, int]]:
+    """Stretches of parts outside furniture; an element left open ends with the page."""
+    inside, depth, start = "", 0, 0
+    for at, (kind, name, value) in enumerate(found):
         if depth:
             depth += (name == inside) * ((kind == "open") - (kind == "close"))
-        elif kind == "open" and name not in VOID and is_furniture(name, value):
+            if not depth:
+                start = at + 1
+        elif kind == "open" and name not in VOID and at not in wrappers and is_furniture(name, value):
+            yield start, at
             inside, depth = name, 1
-        else:
-            yield kind, name, value
+    if not depth:
+        yield start, len(found)
 
 
-def tag_counts(html: str) -> dict[str, list[int]]:
-    """For each tag outside furniture: how often it opens, and the length of text right inside."""
-    found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+def _weight(found: list[tuple[str, str, str]]) -> tuple[int, int, int]:
+    """Number of main and of article elements, and length of text, outside elements that never hold an article."""
+    mains, articles, length, inside, depth = 0, 0, 0, "", 0
+    for kind, name, value in found:
+        if depth:
+            depth += (name == inside) * ((kind == "open") - (kind == "close"))
+        elif kind == "text":
+            length += len(value.strip())
+        elif kind == "open" and name in SKIPPED:
+            inside, depth = name, 1
+        elif kind == "open":
+            mains += name == "main"
+            articles += name == "article"
+    return mains, articles, length
+
+
+def is_wrapper(names: str, inner: tuple[int, int, int], rest: tuple[int, int, int]) -> bool:
+    """Whether an element holds the article although its class or id has a word of furniture.
+
+    It does if it holds the main element, or all articles and most text. Without
+    either, it must hold nearly all text and have the word in a compound only,
+    as in has-sidebar, for comments can be far longer than the article.
+    """
+    if inner[0] or rest[0]:
+        return inner[0] > 0
+    if inner[1] or rest[1]:
+        return not rest[1] and inner[2] > rest[2]
+    return inner[2] > 10 * rest[2] and FURNITURE.isdisjoint(names.split())
+
+
+def article_parts(html: str) -> Iterator[tuple[str, str, str]]:
+    """The parts outside page furniture."""
+    found = list(parts(html))
+    wrappers: set[int] = set()
+    while True:
+        kept = list(outside_furniture(found, wrappers))
+        rest = tuple(map(sum, zip((0, 0, 0), *(_weight(found[a:b]) for a, b in kept))))
+        ends = [a for a, _ in kept[1:]] + [len(found)]
+        cut = [(b, end) for (_, b), end in zip(kept, ends) if b < end and found[b][1] not in SKIPPED]
+        opened = {b for b, end in cut if is_wrapper(found[b][2], _weight(found[b:end]), rest)}
+        if not opened:
+            break
+        wrappers |= opened
+    for a, b in kept:
+        yield from found[a:b]
+
+
+def placed_parts(html: str) -> Iterator[tuple[str, str, str, str]]:
+    """The parts outside furniture, each with the tag of the innermost possible slot around it."""
     stack = [("body", "body")]
     for kind, name, value in article_parts(html):
-        if kind == "text":
-            found[stack[-1][1]][1] += len(value.strip())
-        elif name in SLOTS and name != "body":
+        if name in SLOTS and name != "body":
             if kind == "open":
                 stack.append((name, tag_of(name, value)))
-                found[stack[-1][1]][0] += 1
             elif any(name == n for n, _ in stack):
                 while stack.pop()[0] != name:
                     pass
+        yield kind, name, value, stack[-1][1]
+
+
+def tag_counts(html: str) -> dict[str, list[int]]:
+    """For each tag outside furniture: how often it opens, and the length of text right inside."""
+    found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    for kind, name, value, tag in placed_parts(html):
+        if kind == "text":
+            found[tag][1] += len(value.strip())
+        elif kind == "open" and name in SLOTS and name != "body":
+            found[tag][0] += 1
     found["body"][0] = 1
     return found
 
