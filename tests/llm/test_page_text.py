@@ -47,3 +47,12 @@ def test_furniture_words_in_the_names_of_whole_pages(spark):
     ]
     df = spark.createDataFrame([(i, f"http://{i}.example/", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in page_texts(df).collect()} == dict.fromkeys(range(6), ("kept text " * 9).strip())
+
+
+def test_text_that_a_host_repeats(spark):
+    legal = '<div class="legal"><p>All rights belong to us, whatever you read here.</p><div class="more">'
+    rows = [(i, f"http://a.example/{i}", f"<body><article><p>Story {i}</p>{legal}<p>Part two of {i}</p></div></div></article></body>") for i in range(4)]
+    # One page at several addresses is no template.
+    rows += [(i, f"http://b.example/{i}", "<body><article><div class='text'>One story</div></article></body>") for i in range(4, 8)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\n\nPart two of {i}" if i < 4 else "One story" for i in range(8)}

@@ -3,8 +3,9 @@
 Tags that occur equally often on each of a host's pages share an occurrence
 vector and form a class. A class whose tags occur once on most pages is part of
 the host's template, and what its tags enclose are the template's slots. The
-slot that holds the article is chosen for each host; menus, adverts and the like
-nested in it are left out.
+slot that holds the article is chosen for each host. Menus, adverts and the like
+nested in it are left out, and so is text that the template itself repeats on
+most pages.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from visitflow.llm.shingles import mix
 from visitflow.llm.staging import staged
 from visitflow.sources.tables import read_table
 
+# Pages that must repeat a text before it counts as the template's own.
+REPEATED = 3
 # Elements that are never article text.
 SKIPPED = {
     "head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select",
@@ -155,19 +159,24 @@ def placed_parts(html: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 def tag_counts(html: str) -> dict[str, list[int]]:
-    """For each tag outside furniture: how often it opens, and the length of text right inside."""
-    found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    """For each tag outside furniture: how often it opens, and the length and checksum of text right inside."""
+    found: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     for kind, name, value, tag in placed_parts(html):
         if kind == "text":
-            found[tag][1] += len(value.strip())
+            own = value.strip()
+            found[tag][1] += len(own)
+            found[tag][2] = crc32(own.encode(), found[tag][2])
         elif kind == "open" and name in SLOTS and name != "body":
             found[tag][0] += 1
     found["body"][0] = 1
     return found
 
 
-def slot_text(html: str, slot: str) -> str:
-    """The blocks of text inside a template slot, or of the whole body if the page lacks it."""
+def slot_text(html: str, slot: str, repeated: frozenset[str] = frozenset()) -> str:
+    """The blocks of text inside a template slot, or of the whole body if the page lacks it.
+
+    Text right inside the ``repeated`` tags is left out, unless it is the slot's own.
+    """
     blocks: list[str] = []
     current: list[str] = []
     depth, seen = 0, slot == "body"
@@ -178,7 +187,7 @@ def slot_text(html: str, slot: str) -> str:
             blocks.append(text)
         current.clear()
 
-    for kind, name, value in article_parts(html):
+    for kind, name, value, tag in placed_parts(html):
         if slot != "body" and name == element:
             if kind == "open" and (depth or tag_of(name, value) == slot):
                 depth, seen = depth + 1, True
@@ -188,17 +197,18 @@ def slot_text(html: str, slot: str) -> str:
                     close_block()
         if depth or slot == "body":
             if kind == "text":
-                current.append(value)
+                if tag == slot or tag not in repeated:
+                    current.append(value)
             elif name in BLOCKS:
                 close_block()
             elif name == "br":
                 current.append(" ")
     close_block()
-    return "\n\n".join(blocks) if seen else slot_text(html, "body")
+    return "\n\n".join(blocks) if seen else slot_text(html, "body", repeated)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, slot``: the template slot that holds the articles of each host.
+    """``host, slot, repeated``: the template slot that holds a host's articles, and the tags whose text its pages repeat.
 
     ``pages`` has ``host``, ``page_id`` and ``html``. Occurrence vectors are
     compared by a combined hash, so counting needs one aggregation.
@@ -206,22 +216,30 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            hosts, tags, keys, counts, lengths = [], [], [], [], []
+            hosts, tags, keys, counts, lengths, sums, pages = [], [], [], [], [], [], []
             for host, key, html in zip(*(c.to_pylist() for c in batch.columns)):
-                for tag, (count, length) in tag_counts(html).items():
-                    hosts.append(host), tags.append(tag), keys.append(key), counts.append(count), lengths.append(length)
+                found = tag_counts(html)
+                page = sum(own for _, _, own in found.values())
+                for tag, (count, length, own) in found.items():
+                    hosts.append(host), tags.append(tag), keys.append(key), counts.append(count), lengths.append(length), sums.append(own), pages.append(page)
             vector = mix(np.array(keys, dtype=np.int64).view(np.uint64) + mix(np.array(counts, dtype=np.uint64))).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(tags, pa.string()), *map(pa.array, (vector, np.array(counts, np.int64), np.array(lengths, np.int64)))], ["host", "tag", "vector", "n", "length"])
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(tags, pa.string()), *map(pa.array, (vector, np.array(counts, np.int64), np.array(lengths, np.int64), np.array(sums, np.int64), np.array(pages, np.int64)))], ["host", "tag", "vector", "n", "length", "own", "page"])
 
-    counted = pages.select("host", F.xxhash64("page_id", "html"), "html").mapInArrow(run, "host string, tag string, vector long, n long, length long")
-    tags = counted.groupBy("host", "tag").agg(F.bit_xor("vector").alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"), F.sum("length").alias("length"))
-    classes = tags.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.max("most").alias("most"), F.collect_list(F.struct("tag", "length")).alias("tags"))
+    counted = pages.select("host", F.xxhash64("page_id", "html"), "html").mapInArrow(run, "host string, tag string, vector long, n long, length long, own long, page long")
+    # Copies of one page repeat its article too, so the rest of the pages must differ.
+    repeated = (F.min("own") == F.max("own")) & (F.min("page") != F.max("page")) & (F.count(F.lit(1)) >= REPEATED) & (F.sum("length") > 0)
+    tags = counted.groupBy("host", "tag").agg(F.bit_xor("vector").alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"), F.sum("length").alias("length"), repeated.alias("repeated"))
+    classes = tags.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.max("most").alias("most"), F.collect_list(F.struct("tag", "length", "repeated")).alias("tags"))
     # A tag that occurs once on every page of its class is a slot of its own.
     whole = classes.groupBy("host").agg(F.max("pages").alias("all_pages"))
-    slots = classes.join(whole, "host").select("host", ((F.col("most") == 1) & (2 * F.col("pages") > F.col("all_pages"))).alias("valid"), F.inline("tags"))
+    usual = 2 * F.col("pages") > F.col("all_pages")
+    slots = classes.join(whole, "host").select("host", usual.alias("usual"), ((F.col("most") == 1) & usual).alias("valid"), F.inline("tags"))
+    slots = slots.withColumn("repeated", F.col("repeated") & F.col("usual"))
     kind = F.array_position(F.array(*map(F.lit, SLOTS)), F.split("tag", " ")[0])
-    likely = F.struct("valid", F.when(kind > 4, kind).otherwise(0), "length", "tag")
-    return slots.where((F.col("length") > 0) | (kind > 4)).groupBy("host").agg(F.max_by("tag", likely).alias("slot"))
+    likely = F.struct("valid", F.when(kind > 4, kind).otherwise(0), ~F.col("repeated"), "length", "tag")
+    return slots.where((F.col("length") > 0) | (kind > 4)).groupBy("host").agg(
+        F.max_by("tag", likely).alias("slot"), F.collect_list(F.when(F.col("repeated"), F.col("tag"))).alias("repeated")
+    )
 
 
 def page_texts(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -238,10 +256,11 @@ def page_texts(pages: DataFrame, *, page_id: str = "page_id", url: str = "url",
     templates = staged(host_templates(rows), "page-templates")
 
     @F.arrow_udf("string")
-    def text_of(html: pa.Array, slot: pa.Array) -> pa.Array:
-        return pa.array([slot_text(h, s or "body") for h, s in zip(html.to_pylist(), slot.to_pylist())], pa.string())
+    def text_of(html: pa.Array, slot: pa.Array, repeated: pa.Array) -> pa.Array:
+        rows = zip(html.to_pylist(), slot.to_pylist(), repeated.to_pylist())
+        return pa.array([slot_text(h, s or "body", frozenset(r or ())) for h, s, r in rows], pa.string())
 
-    joined = rows.join(templates, "host", "left").withColumn("text", text_of("html", "slot"))
+    joined = rows.join(templates, "host", "left").withColumn("text", text_of("html", "slot", "repeated"))
     return joined.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
