@@ -33,13 +33,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 per cent of its 5-word shingles.
 
-    A text without words has no group and stays. Rows that repeat a kept id
-    are copies too; one of them stays.
+    A text without words has no group and stays. Rows are told apart by id and
+    text, as ids can be missing or shared; of equal rows one stays.
     """
-    groups = near_duplicate_components(docs)
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__id")).distinct()
-    kept = docs.join(others, F.col("doc_id") == F.col("__id"), "left_anti")
-    return kept.dropDuplicates(["doc_id"])
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_components(docs, doc_id=row).select(F.col("doc_id").alias("__row"), "component_id").distinct()
+    ids = docs.select(row.alias("__row"), "doc_id").distinct()
+    # Of each group the smallest id stays, a missing one only where there is no other.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    kept = groups.join(ids, "__row").groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return docs.withColumn("__row", row).join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

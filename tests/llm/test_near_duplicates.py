@@ -62,3 +62,12 @@ def test_empty_repeated_and_clashing_columns(spark):
 def test_documents(spark, sf0001):
     rows = [tuple(r) for r in read_table(spark, sf0001, "documents").select("doc_id", "text").collect()]
     assert sorted(map(tuple, find_near_duplicates(spark, sf0001).collect())) == brute_force(rows, 4, 85)
+
+
+def test_texts_that_share_an_id_or_have_none(spark):
+    long = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
+    rows = [(n, t + end) for n, t in zip((None, 1, 1), long) for end in ("", " more")] + [(5, long[0]), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(str, map(tuple, near_duplicate_components(df).collect())))
+    want = [(None, 36, 5), (None, 37, 5), (5, 36, 5), (None, 0, None)] + [(1, 36, 1), (1, 37, 1)] * 2
+    assert got == sorted(map(str, want))

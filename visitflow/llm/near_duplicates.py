@@ -40,12 +40,19 @@ def _hashed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
             yield batch.column(0).slice(a, b - a), values, sizes, set_ids.view(np.int64)
 
 
+def _text_key() -> Column:
+    """Tells the texts of one id apart, and spreads the copies of one text by their ids."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _set_ids(documents: DataFrame, width: int) -> DataFrame:
     def run(batches):
         for ids, _, sizes, set_ids in _hashed(batches, width):
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(set_ids)], ["doc_id", "n_shingles", "set_id"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(set_ids)], ["row", "n_shingles", "set_id"])
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    rows = documents.select(F.struct("doc_id", _text_key().alias("text_key")).alias("row"), "text")
+    found = rows.mapInArrow(run, "row struct<doc_id: long, text_key: long>, n_shingles long, set_id long")
+    return found.select("row.*", "n_shingles", "set_id")
 
 
 def _signature_rows(documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -163,7 +170,8 @@ def near_duplicate_components(
     text with fewer words than ``width`` has its word sequence as its one
     shingle. A null, empty or blank text has no shingles and is linked with
     nothing, not even its like; its component is its own id. Repeated rows
-    are copies of each other and all come back. Other columns are ignored. An
+    are copies of each other and all come back. Ids may be null or shared by
+    different texts. Other columns are ignored. An
     empty table gives an empty result. Sets are identified by 64-bit hashes.
     """
     documents = documents.select(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.col(text) if isinstance(text, str) else text)
@@ -179,8 +187,8 @@ def near_duplicate_components(
         .distinct(),
         "shared-signatures",
     )
-    one_text = found.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(shared.select("set_id").distinct(), "set_id")
-    one_text = documents.join(one_text, "doc_id").select("set_id", "text")
+    one_text = found.groupBy("set_id").agg(F.min("text_key").alias("text_key")).join(shared.select("set_id").distinct(), "set_id")
+    one_text = documents.withColumn("text_key", _text_key()).join(one_text, "text_key").select("set_id", "text")
     sets = staged(_shingle_arrays(one_text, width).dropDuplicates(["set_id"]), "candidate-sets")
 
     pairs = shared.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
