@@ -1,9 +1,11 @@
 import pytest
 
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, rows_of_spark
+from visitflow.plans import facts
 from visitflow.plans import ingest_jobs as I
 from visitflow.plans import load_jobs as LJ
 from visitflow.plans import post_jobs as PJ
+from visitflow.schemas import SESSION_COLUMNS, SESSION_FIELDS
 
 
 @pytest.fixture(scope="module")
@@ -47,15 +49,27 @@ def test_publish_tables(spark, sf0001):
     assert out["sessions"]["rows"] == out["sessions_fct"]["rows"] > 0
     loaded = LJ.load_session_files(spark, sf0001).count()
     assert out["sessions"]["rows"] == loaded
+    published = spark.table(out["sessions"]["registered_as"])
+    assert rows_of_spark(published.select(*SESSION_COLUMNS)) == rows_of_spark(LJ.load_session_files(spark, sf0001))
+    assert spark.table("visitflow.users_dim").count() == published.select("user_id").distinct().count()
+
+
+def test_refresh_replaces_the_named_dimension(spark, sf0001):
+    """A second build takes over the one table; a result read from the first keeps its rows."""
+    from visitflow.plans import user_models as M
+
+    first = M.build_users_dim(spark, sf0001)
+    want = rows_of_spark(first)
+    some = facts.empty_like(spark, SESSION_FIELDS)
+    assert M.build_users_dim_from(spark, some).count() == 0 == spark.table("visitflow.users_dim").count()
+    assert rows_of_spark(first) == want
 
 
 def test_export_to_users_dim_matches_pure_composition(spark, sf001):
-    from tests.compare import rows_of_spark
     from visitflow.operators import export as E
     from visitflow.operators import loads as L
     from visitflow.operators import users as U
     from visitflow.plans.user_models import AS_OF
-    from visitflow.schemas import SESSION_COLUMNS
     from visitflow.sources.export import read_export
     from visitflow.sources.tables import read_table, table_path
 

@@ -1,46 +1,23 @@
 """The stored sessions and pageviews tables.
 
-Both are day-partitioned Parquet folders (see ``visitflow.store``) carrying,
-beside the business columns, the lineage of the load that last wrote each
-row (``_load_id``, ``_row_id``) and, for rows written from posted records,
-their arrival order (``_arrived_at``, ``_arrived_post``). The arrival order
-lets a replayed or out-of-order micro-batch leave newer rows alone.
+Both are tables by day with versions (see ``visitflow.store``). Beside the
+business columns each row carries the lineage of the load that last wrote it
+(``_load_id``, ``_row_id``) and, for rows written from posted records, their
+arrival order (``_arrived_at``, ``_arrived_post``). The arrival order lets an
+out-of-order micro-batch leave newer rows alone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from visitflow import store
-from visitflow.schemas import (
-    ARRIVED_AT,
-    ARRIVED_POST,
-    DAY,
-    LOAD_ID,
-    PAGEVIEW_COLUMNS,
-    PAGEVIEW_FIELDS,
-    ROW_ID,
-    SESSION_COLUMNS,
-    SESSION_FIELDS,
-    struct_of,
-)
+from visitflow.schemas import ARRIVED_AT, ARRIVED_POST, LOAD_ID, PAGEVIEW_COLUMNS, ROW_ID, SESSION_COLUMNS, struct_of
 
 SESSION_KEY = ["session_id"]
 PAGEVIEW_KEY = ["pageview_id"]
 
-_LINEAGE_FIELDS = [
-    (LOAD_ID, T.StringType()),
-    (ROW_ID, T.StringType()),
-    (ARRIVED_AT, T.TimestampNTZType()),
-    (ARRIVED_POST, T.LongType()),
-    (DAY, T.DateType()),
-]
-# Stored layouts: business columns, lineage, arrival order and the day partition.
-SESSION_TABLE_SCHEMA = struct_of(SESSION_FIELDS + _LINEAGE_FIELDS)
-PAGEVIEW_TABLE_SCHEMA = struct_of(PAGEVIEW_FIELDS + _LINEAGE_FIELDS)
-
 
 def session_day() -> Column:
     return F.to_date("session_start_time")
@@ -77,59 +54,42 @@ def create_pageviews_table(spark: SparkSession, path: str, initial: DataFrame) -
     store.create_day_table(spark, path, rows, pageview_day(), PAGEVIEW_KEY)
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    return store.read_day_table(spark, path, SESSION_TABLE_SCHEMA).select(*SESSION_COLUMNS)
+def read_sessions(spark: SparkSession, path: str, further: tuple[str, ...] = ()) -> DataFrame:
+    """The business columns of all sessions, and ``further`` ones that the table has gained."""
+    return store.read_day_table(spark, path).select(*SESSION_COLUMNS, *further)
 
 
 def read_pageviews(spark: SparkSession, path: str) -> DataFrame:
-    return store.read_day_table(spark, path, PAGEVIEW_TABLE_SCHEMA).select(*PAGEVIEW_COLUMNS)
-
-
-def newer_arrival() -> Column:
-    """Replace condition of posted records: the new row arrived after the stored one."""
-    new = F.struct(F.col(f"new.{ARRIVED_AT}"), F.col(f"new.{ARRIVED_POST}"))
-    old = F.struct(F.col(f"old.{ARRIVED_AT}"), F.col(f"old.{ARRIVED_POST}"))
-    return F.col(f"old.{ARRIVED_AT}").isNull() | F.col(f"new.{ARRIVED_AT}").isNull() | (new > old)
+    return store.read_day_table(spark, path).select(*PAGEVIEW_COLUMNS)
 
 
 def upsert_sessions(
-    spark: SparkSession, name: str, batch: DataFrame, stage_root: str, *, by_arrival: bool = False
-) -> dict:
+    spark: SparkSession, path: str, batch: DataFrame, stage_root: str, *, by_arrival: bool = False, further: tuple[str, ...] = ()
+) -> set[str]:
     """Upsert session rows (one per session_id) into the sessions table.
 
     File loads replace unconditionally; posted records (``by_arrival``)
-    replace only stored rows that arrived earlier.
+    replace only stored rows that arrived earlier. ``further`` names columns
+    of the batch that the table takes on beside the usual ones.
     """
-    rows = as_stored(batch, SESSION_COLUMNS, SESSION_KEY, store.new_load_id())
-    return store.upsert_days(
-        spark, name, rows, SESSION_KEY, session_day(), replace=newer_arrival() if by_arrival else None, latest=F.struct(ARRIVED_AT, ARRIVED_POST),
-        stage_root=stage_root, schema=SESSION_TABLE_SCHEMA,
-    )
+    rows = as_stored(batch, [*SESSION_COLUMNS, *further], SESSION_KEY, store.new_load_id())
+    order = [ARRIVED_AT, ARRIVED_POST] if by_arrival else None
+    return store.upsert_days(spark, path, rows, SESSION_KEY, session_day(), order=order, stage_root=stage_root)
 
 
-def upsert_pageviews(spark: SparkSession, name: str, batch: DataFrame, stage_root: str, *, by_arrival: bool = False) -> dict:
+def upsert_pageviews(spark: SparkSession, path: str, batch: DataFrame, stage_root: str, *, by_arrival: bool = False) -> set[str]:
+    """Upsert pageviews (one per pageview_id), by the rules of :func:`upsert_sessions`."""
     rows = as_stored(batch, PAGEVIEW_COLUMNS, PAGEVIEW_KEY, store.new_load_id())
-    return store.upsert_days(
-        spark, name, rows, PAGEVIEW_KEY, pageview_day(), replace=newer_arrival() if by_arrival else None, latest=F.struct(ARRIVED_AT, ARRIVED_POST),
-        stage_root=stage_root, schema=PAGEVIEW_TABLE_SCHEMA,
-    )
+    order = [ARRIVED_AT, ARRIVED_POST] if by_arrival else None
+    return store.upsert_days(spark, path, rows, PAGEVIEW_KEY, pageview_day(), order=order, stage_root=stage_root)
 
 
-def append_pageviews(spark: SparkSession, name: str, batch: DataFrame, stage_root: str) -> dict:
-    """Append posted pageviews, one row per delivery.
-
-    Rows are keyed on the delivery's post id, so writing the same micro-batch
-    again replaces its own rows instead of adding copies; rows loaded from
-    files carry no post id and are never touched.
-    """
+def append_pageviews(spark: SparkSession, path: str, batch: DataFrame, *, stream: str | None = None, batch_id: int = 0) -> bool:
+    """Append posted pageviews, one row per delivery; a micro-batch that is run again adds nothing."""
     rows = as_stored(batch, PAGEVIEW_COLUMNS, [ARRIVED_POST], store.new_load_id())
-    return store.upsert_days(
-        spark, name, rows, [ARRIVED_POST], pageview_day(), stage_root=stage_root, schema=PAGEVIEW_TABLE_SCHEMA
-    )
+    return store.append_days(spark, path, rows, PAGEVIEW_KEY, pageview_day(), stream=stream, batch_id=batch_id)
 
 
 def empty_like(spark: SparkSession, columns: list[tuple]) -> DataFrame:
     """An empty DataFrame with the given (name, type) fields."""
-    from visitflow.schemas import struct_of
-
     return spark.createDataFrame([], struct_of(columns))

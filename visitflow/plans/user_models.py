@@ -76,18 +76,36 @@ def preference_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.preference_modes(_sessions(spark, data_dir), unique_sessions=True)
 
 
-def publish_users_dim(spark: SparkSession, dim: DataFrame, name: str, buckets: int = 5) -> DataFrame:
-    """Full refresh of the stored dimension as a managed Parquet table bucketed by user_id.
+# Name under which the latest build of the dimension is stored.
+USERS_DIM = "users_dim"
 
-    The size of the dimension decides how many tasks write it; a large bucket has several files.
+
+def publish_users_dim(spark: SparkSession, dim: DataFrame, name: str = USERS_DIM, buckets: int = 5) -> DataFrame:
+    """Full refresh of the stored dimension, a Parquet table bucketed by user_id.
+
+    Each build has its own folder; once it is complete, the table ``name`` is
+    pointed to it in one step. The size of the dimension decides how many tasks
+    write it; a large bucket has several files.
     """
-    dim.hint("rebalance").write.mode("overwrite").format("parquet").bucketBy(buckets, "user_id").saveAsTable(name)
-    return spark.table(name).select(*USERS_DIM_COLUMNS)
+    table = f"{store.ensure_database(spark)}.{name}"
+    build = store.table_name(spark, f"{name}_build")
+    folder = store.scratch_dir(spark, name)
+    dim.hint("rebalance").write.format("parquet").option("path", folder).bucketBy(buckets, "user_id").saveAsTable(build)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in dim.schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (user_id) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    spark.sql(f"DROP TABLE {build}")  # the name only; the files stay
+    return spark.table(table).select(*dim.columns)
 
 
-def build_users_dim_from(spark: SparkSession, sessions: DataFrame, *, semantics: str = "as_written") -> DataFrame:
+def build_users_dim_from(
+    spark: SparkSession, sessions: DataFrame, *, semantics: str = "as_written", name: str = USERS_DIM
+) -> DataFrame:
     dim = U.users_dim(sessions, AS_OF, semantics=semantics, unique_sessions=True)
-    return publish_users_dim(spark, dim, store.table_name(spark, "users_dim"))
+    return publish_users_dim(spark, dim, name)
 
 
 def build_users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +115,7 @@ def build_users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_dim_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users dimension with true most-used preferences."""
-    return build_users_dim_from(spark, _sessions(spark, data_dir), semantics="mode")
+    return build_users_dim_from(spark, _sessions(spark, data_dir), semantics="mode", name="users_dim_mode")
 
 
 # DuckDB reference SQL: revenue and orders since midnight 1, 7 and 30 days

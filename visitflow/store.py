@@ -1,25 +1,30 @@
-"""Stored fact tables: Parquet folders partitioned by day.
-
-Tables live under the shared folder the cluster names in
-``spark.checkpoint.dir``. A fact is a folder of ``event_day=...``
-partitions. An upsert rewrites only the days it touches: days that receive
-batch rows and days that hold the old versions of the batch's keys. The
-merged rows of those days are staged in full first; Spark's dynamic
-partition overwrite then swaps them in, and a day left without rows is
-overwritten with an empty file set. The users dimension, which is
-bucketed, is a managed table in the ``visitflow`` database.
-
-The Parquet path is single-writer and not atomic across days; the staged
-copy is kept until the swap has finished, and a failed swap can be redone
-from it.
+"""Stored fact tables: Parquet folders by day, with versions.
+
+A table is a folder::
+
+    data/load=<id>/event_day=<day>/   rows that one load wrote, never changed
+    versions/<number>.json            columns and live folders of one version
+
+Every write adds a new load and then one small version file, put in place by
+a single rename. So readers see the table before or after a write, never a
+mixture; a day that a merge leaves without rows is in no version any more; and
+a write that breaks off changes nothing. A DataFrame read from a version keeps
+its files, whatever is written later. :func:`superseded_folders` lists the
+folders that the newest version no longer uses, for a clean-up job to remove
+once no reader needs them.
+
+Each table has one writer at a time. Tables live under the shared folder the
+cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 import tempfile
 import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +32,9 @@ from pyspark.sql import types as T
 
 from visitflow.schemas import DAY, LOAD_ID, ROW_ID
 
+# Partition folder of rows without a day, as Spark names it.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -47,7 +55,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/visitflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Catalog database of the stored tables; its folder sits under the checkpoint root.
+# Catalog database of the published tables; its folder sits under the checkpoint root.
 DATABASE = "visitflow"
 
 
@@ -60,23 +68,11 @@ def ensure_database(spark: SparkSession) -> str:
 
 
 def table_name(spark: SparkSession, prefix: str) -> str:
-    """A managed table name, new to this run, in the tables' database.
-
-    Managed tables let Spark remove the files of a dropped day partition,
-    so readers that go by path see exactly the live days.
-    """
+    """A catalog name in the tables' database that is new to this run."""
     db = ensure_database(spark)
     return f"{db}.{re.sub(r'[^a-z0-9_]', '_', prefix.lower())}_{uuid.uuid4().hex[:10]}"
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """The folder of a catalog table."""
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
-        if row[0] == "Location":
-            return row[1]
-    raise ValueError(f"no location for table {name}")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,6 +89,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is missing."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder created earlier in the same call."""
     fs, p = _fs(spark, path)
@@ -111,39 +113,121 @@ def new_load_id() -> str:
     return f"{dt.datetime.now(dt.timezone.utc).timestamp():.6f}"
 
 
-def spread_by_day(df: DataFrame, key: list[str]) -> DataFrame:
-    """Range-partition rows by (day, key): each task writes a contiguous run
-    of days, small days share a task, and a heavy day is split over several
-    tasks, so file sizes follow the data rather than the day count."""
-    return df.repartitionByRange(F.col(DAY), *[F.col(k) for k in key])
+# --- Versions ---------------------------------------------------------------
 
 
-def create_day_table(spark: SparkSession, path: str, df: DataFrame, day: Column, key: list[str]) -> None:
-    """Write a new day-partitioned fact at ``path`` from ``df``, with ``event_day`` = ``day``."""
-    spread_by_day(df.withColumn(DAY, day), key).write.mode("errorifexists").partitionBy(DAY).parquet(path)
+@dataclass(frozen=True)
+class Version:
+    """One state of a table."""
+
+    number: int
+    columns: T.StructType  # all but the day
+    days: dict[str, list[str]] = field(default_factory=dict)  # day folder: loads whose rows are live
+    streams: dict[str, int] = field(default_factory=dict)  # stream: its last batch in the table
+
+    def folders(self, path: str, days: set[str] | None = None) -> list[str]:
+        return [
+            f"{path}/data/{load}/{day}"
+            for day, loads in sorted(self.days.items())
+            if days is None or day in days
+            for load in loads
+        ]
 
 
-def read_day_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a day-partitioned fact (``event_day`` comes from the folder names).
+def live_version(spark: SparkSession, path: str) -> Version:
+    """The newest version of the table at ``path``."""
+    names = [n for n in names_in(spark, f"{path}/versions") if n.endswith(".json") and not n.startswith(("_", "."))]
+    if not names:
+        raise FileNotFoundError(f"no table at {path}")
+    v = json.loads(spark.read.text(f"{path}/versions/{names[-1]}", wholetext=True).head()[0])
+    return Version(v["number"], T.StructType.fromJson(v["columns"]), v["days"], v["streams"])
 
-    With ``schema`` (which includes ``event_day``) an empty table reads as
-    zero rows instead of failing schema inference.
+
+def _commit(spark: SparkSession, path: str, version: Version) -> None:
+    """Put the version file in place by one rename."""
+    text = {"number": version.number, "columns": version.columns.jsonValue(), "days": version.days, "streams": version.streams}
+    fs, final = _fs(spark, f"{path}/versions/{version.number:012d}.json")
+    _, draft = _fs(spark, f"{path}/versions/_{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(text).encode()))
+    out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another writer has changed {path}")
+
+
+def _write_load(spark: SparkSession, path: str, rows: DataFrame, key: list[str]) -> tuple[str, list[str]]:
+    """Write rows as a new load; return its folder name and those of its days.
+
+    Rows are range-partitioned by day and key: each task writes a run of days,
+    small days share a task and a heavy one is split, so file sizes follow the
+    data, and the key ranges in the files let a merge skip most of them.
     """
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    load = f"load={uuid.uuid4().hex[:16]}"
+    rows.repartitionByRange(F.col(DAY), *[F.col(k) for k in key]).write.partitionBy(DAY).parquet(f"{path}/data/{load}")
+    return load, [n for n in names_in(spark, f"{path}/data/{load}") if n.startswith(f"{DAY}=")]
+
 
+def _read(spark: SparkSession, path: str, version: Version, days: set[str] | None = None) -> DataFrame:
+    schema = T.StructType([*version.columns.fields, T.StructField(DAY, T.DateType())])
+    folders = version.folders(path, days)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders)
+    return rows.select(*schema.names)
 
-def _staged_days(days: DataFrame, stage_root: str) -> str:
-    """Write distinct days to a new staging folder and return it."""
-    path = f"{stage_root.rstrip('/')}/days-{uuid.uuid4().hex[:10]}"
-    days.distinct().write.parquet(path)
-    return path
 
+def read_day_table(spark: SparkSession, path: str) -> DataFrame:
+    """The live rows, with the day partition as the last column."""
+    return _read(spark, path, live_version(spark, path))
 
-def _day_texts(days: DataFrame) -> list[str]:
-    return sorted(r[0] for r in days.select(F.col(DAY).cast("string")).collect() if r[0] is not None)
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """Day folders that the newest version no longer uses."""
+    live = set(live_version(spark, path).folders(path))
+    found = [
+        f"{path}/data/{load}/{day}"
+        for load in names_in(spark, f"{path}/data")
+        for day in names_in(spark, f"{path}/data/{load}")
+        if day.startswith(f"{DAY}=")
+    ]
+    return [f for f in found if f not in live]
+
+
+# --- Writes -----------------------------------------------------------------
+
+
+def create_day_table(spark: SparkSession, path: str, df: DataFrame, day: Column, key: list[str]) -> None:
+    """Write a new table at ``path`` from ``df``, with ``event_day`` = ``day``."""
+    if names_in(spark, f"{path}/versions"):
+        raise FileExistsError(f"there is a table at {path}")
+    load, days = _write_load(spark, path, df.withColumn(DAY, day), key)
+    _commit(spark, path, Version(0, T.StructType([f for f in df.schema.fields]), {d: [load] for d in days}))
+
+
+def _widened(version: Version, batch: T.StructType) -> Version:
+    """The version with the batch's further columns added at the end."""
+    known = {f.name: f.dataType for f in version.columns.fields}
+    for f in batch.fields:
+        if f.name in known and f.dataType != known[f.name]:
+            raise TypeError(f"column {f.name} is {known[f.name].simpleString()} in the table, {f.dataType.simpleString()} in the batch")
+    new = [T.StructField(f.name, f.dataType) for f in batch.fields if f.name not in known]
+    return replace(version, columns=T.StructType([*version.columns.fields, *new]))
+
+
+def _as_columns(df: DataFrame, columns: T.StructType) -> DataFrame:
+    """All table columns and the day; those that ``df`` lacks are NULL."""
+    have = set(df.columns)
+    return df.select(*[F.col(c.name) if c.name in have else F.lit(None).cast(c.dataType).alias(c.name) for c in columns], DAY)
+
+
+def _day_folders(rows: DataFrame) -> set[str]:
+    """Partition folders of the rows' days. Days can lie beyond what Python's
+    dates hold, so they stay text."""
+    return {f"{DAY}={r[0]}" for r in rows.select(F.coalesce(F.col(DAY).cast("string"), F.lit(NO_DAY))).distinct().collect()}
+
+
+def _same_key(left: DataFrame, right: DataFrame, key: list[str]) -> list[Column]:
+    return [left[k].eqNullSafe(right[k]) for k in key]
 
 
 def upsert_days(
@@ -153,78 +237,79 @@ def upsert_days(
     key: list[str],
     day: Column,
     *,
-    replace: Column | None = None,
-    latest: Column | None = None,
+    order: list[str] | None = None,
     stage_root: str,
-    schema: T.StructType | None = None,
-) -> dict:
-    """Merge ``batch`` (at most one row per key) into the day-partitioned fact at ``path``.
-
-    A batch row replaces the stored row with the same key, or is inserted.
-    ``replace``, if given, is a condition over ``new.*`` and ``old.*``
-    columns; where it is false the stored row is kept. A merge that broke off
-    between its writes can leave two stored rows of one key; ``latest`` orders
-    them, and running the merge again keeps the last one. Only the affected
-    days are rewritten: Spark's dynamic partition overwrite swaps in the
-    merged rows of each day, and a day left without rows is overwritten
-    with an empty file set, so readers see exactly the merged table.
+) -> set[str]:
+    """Merge ``batch`` (at most one row per key) into the table at ``path``.
+
+    A batch row replaces all stored rows with its key, or is inserted; a
+    missing key counts as a value. With ``order``, the row with the greatest
+    values in these columns stays instead, the stored one if they are equal.
+    Columns that the table lacks are added to it and are NULL in all other
+    rows; columns that the batch lacks are NULL in its rows.
+
+    Only the days that receive rows or hold old versions of the batch's keys
+    are read in full and written again. Old versions are looked up by key
+    within the batch's key range, which Parquet statistics narrow down.
+    Returns the rewritten day folders.
     """
-    stored = read_day_table(spark, path, schema)
-    table_cols = stored.columns
-    # The batch is written once, so finding affected days and merging do not
-    # compute it twice and lineage stops here.
-    batch_stage = f"{stage_root.rstrip('/')}/batch-{uuid.uuid4().hex[:10]}"
-    batch.withColumn(DAY, day).write.mode("overwrite").parquet(batch_stage)
-    batch_days = spark.read.parquet(batch_stage)
-    keys = batch_days.select(*key).distinct()
-    # Bound the lookup of old versions by the batch's key range: day files are
-    # range-sorted by key, so Parquet statistics skip row groups outside it.
-    lo, hi = batch_days.agg(F.min(key[0]), F.max(key[0])).collect()[0]
-    candidates = stored.where(F.col(key[0]).between(lo, hi)) if lo is not None else stored.where(F.lit(False))
-    touched_old = candidates.join(keys, key, "left_semi").select(DAY)
-    # Days stay inside Spark, as they can lie beyond what Python's dates hold.
-    affected_days = spark.read.parquet(_staged_days(batch_days.select(DAY).union(touched_old), stage_root))
-    affected = _day_texts(affected_days)
-    if not affected:
-        remove_own_folder(spark, batch_stage)
-        return {"rewritten_days": [], "emptied_days": []}
-
-    old_rows = stored.join(affected_days, DAY, "left_semi").select(*table_cols)
-    if replace is None:
-        merged = old_rows.join(keys, key, "left_anti").unionByName(batch_days, allowMissingColumns=True)
-    else:
-        held = old_rows.join(keys, key, "left_semi").groupBy(*[F.col(k).alias(f"_{k}") for k in key])
-        held = held.agg(F.max_by(F.struct(*table_cols), latest if latest is not None else F.col(DAY)).alias("row"))
-        old = held.select("row.*").alias("old")
-        new = batch_days.alias("new")
-        paired = old.join(new, [F.col(f"old.{k}") == F.col(f"new.{k}") for k in key], "full_outer")
-        new_wins = F.col(f"new.{key[0]}").isNotNull() & (
-            F.col(f"old.{key[0]}").isNull() | F.coalesce(replace, F.lit(True))
-        )
-        chosen = []
-        for c in table_cols:
-            new_c = F.col(f"new.{c}") if c in batch_days.columns else F.lit(None)
-            chosen.append(F.when(new_wins, new_c).otherwise(F.col(f"old.{c}")).alias(c))
-        merged = paired.select(*chosen).union(old_rows.join(keys, key, "left_anti").select(*table_cols))
-
-    # The merged days are staged in full (a few plain files) before any live
-    # day is replaced; the swap then reads only the staged copy.
-    stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:10]}"
-    merged.select(*table_cols).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    kept = set(_day_texts(staged.select(DAY).distinct()))
-    (
-        spread_by_day(staged.select(*table_cols), key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(path)
-    )
-    emptied = [d for d in affected if d not in kept]
-    if emptied:
-        empty = spark.createDataFrame([], staged.drop(DAY).schema)
-        for d in emptied:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{DAY}={d}")
+    before = live_version(spark, path)
+    version = _widened(before, batch.schema)
+    # The batch is written once: its days, keys and rows are all used below.
+    stage = f"{stage_root.rstrip('/')}/batch-{uuid.uuid4().hex[:10]}"
+    new = batch.withColumn(DAY, day)
+    new.write.parquet(stage)
+    new = _as_columns(spark.read.schema(new.schema).parquet(stage), version.columns)
+    keys = new.select(*key)
+    lo, hi, missing = new.agg(F.min(key[0]), F.max(key[0]), F.count_if(F.col(key[0]).isNull())).head()
+    in_range = F.col(key[0]).between(lo, hi) if lo is not None else F.lit(False)
+    if missing:
+        in_range = in_range | F.col(key[0]).isNull()
+    stored = _read(spark, path, before).where(in_range)
+    affected = _day_folders(new) | _day_folders(stored.join(keys, _same_key(stored, keys, key), "left_semi"))
+    if affected:
+        old = _as_columns(_read(spark, path, before, affected), version.columns)
+        merged = old.join(keys, _same_key(old, keys, key), "left_anti")
+        if order:
+            held = old.join(keys, _same_key(old, keys, key), "left_semi").withColumn("_held", F.lit(True))
+            rows = held.unionByName(new.withColumn("_held", F.lit(False)))
+            last = F.max_by(F.struct(*new.columns), F.struct(*order, "_held"))
+            new = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(last.alias("row")).select("row.*")
+        load, days = _write_load(spark, path, merged.unionByName(new), key)
+        live = {d: loads for d, loads in before.days.items() if d not in affected} | {d: [load] for d in days}
+        _commit(spark, path, replace(version, number=before.number + 1, days=live))
     remove_own_folder(spark, stage)
-    remove_own_folder(spark, batch_stage)
-    return {"rewritten_days": sorted(kept), "emptied_days": emptied}
+    return affected
+
+
+def append_days(
+    spark: SparkSession, path: str, rows: DataFrame, key: list[str], day: Column, *, stream: str | None = None, batch_id: int = 0
+) -> bool:
+    """Add rows to the table at ``path``; stored files stay as they are.
+
+    A micro-batch names its ``stream`` and ``batch_id``: a batch that the table
+    already holds is left out, so a replay adds nothing. Returns whether rows
+    were added.
+    """
+    before = live_version(spark, path)
+    if stream is not None and before.streams.get(stream, -1) >= batch_id:
+        return False
+    version = _widened(before, rows.schema)
+    load, days = _write_load(spark, path, _as_columns(rows.withColumn(DAY, day), version.columns), key)
+    live = {d: list(loads) for d, loads in before.days.items()}
+    for d in days:
+        live.setdefault(d, []).append(load)
+    streams = before.streams if stream is None else before.streams | {stream: batch_id}
+    _commit(spark, path, replace(version, number=before.number + 1, days=live, streams=streams))
+    return True
+
+
+def compact_days(spark: SparkSession, path: str, key: list[str], most_loads: int = 1) -> set[str]:
+    """Write days that are spread over more than ``most_loads`` loads as one load each."""
+    before = live_version(spark, path)
+    spread = {d for d, loads in before.days.items() if len(loads) > most_loads}
+    if spread:
+        load, days = _write_load(spark, path, _read(spark, path, before, spread), key)
+        live = {d: loads for d, loads in before.days.items() if d not in spread} | {d: [load] for d in days}
+        _commit(spark, path, replace(before, number=before.number + 1, days=live))
+    return spread
