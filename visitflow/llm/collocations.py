@@ -1,12 +1,15 @@
 """Phrases whose words belong together, found by sorting suffixes.
 
 The text behind every word is a suffix, of which the first ``MAX_WORDS`` words
-matter. Tasks turn their texts into such suffixes and add up equal ones. All
-suffixes that begin with the same two words then go to one task, which sorts
-pointers to them by multikey three-way quicksort: a partition is split by one
-word into suffixes with a smaller, an equal and a greater word, and the equal
-ones by their next word. What is left in an equal partition is the count of a
-phrase. Partitions that hold too few suffixes for a phrase are abandoned.
+matter. A first pass over the texts counts words and pairs of words. Pairs are
+counted by hash, in a table of bounded size: where a slot stays below the least
+count, so do its pairs. The second pass gives the suffixes that begin with a
+possible pair, cut before the first pair that is too rare, and adds up equal
+ones. All suffixes with the same first two words then go to one task, which
+sorts pointers to them by multikey three-way quicksort: a partition is split by
+one word into suffixes with a smaller, an equal and a greater word, and the
+equal ones by their next word. What is left in an equal partition is the count
+of a phrase. Partitions that hold too few suffixes for a phrase are abandoned.
 
 Beginnings that fill more than a part of a task are spread by all their words
 instead. The counts of their tasks are added up, and no partition is abandoned
@@ -18,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,7 +39,8 @@ PHRASES_PER_LANG = 2000
 CHUNK_BYTES = 8 << 20  # text that a task turns into suffixes at a time
 TASK_ROWS = 1 << 20  # suffixes that a task sorts at a time
 HOT_ROWS = TASK_ROWS // 4  # suffixes with one beginning, from which on they are spread
-SLOTS = 1 << 20  # beginnings are counted by hash, in a table of bounded size
+HOT_SLOTS = 1 << 20  # beginnings are counted by hash to find these
+SLOT_BITS = 26  # pairs are counted in 2 ** 26 slots, which make up 8 MB of bits
 
 # Lower case for A-Z; punctuation and line ends end a piece, tabs are spaces.
 BREAK, SPACE = 10, 32
@@ -44,48 +49,97 @@ BYTES = bytes(
 )
 
 
-def suffixes_of(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The distinct suffixes of some texts, cut to ``MAX_WORDS`` words and joined by spaces, with their counts."""
-    data = np.frombuffer(b"\n".join(texts).translate(BYTES), np.uint8)
-    inside = (data != BREAK) & (data != SPACE)
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return pa.array([], pa.string()), np.array([], np.int64)
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
-    # Words by number from 1; 0 stands behind the end of a piece.
-    pieces = np.cumsum(data == BREAK)[starts]
-    codes = words.indices.to_numpy().astype(np.int64) + 1
-    columns = [codes]
-    for i in range(1, MAX_WORDS):
-        following = np.zeros_like(codes)
-        following[:-i] = np.where(pieces[i:] == pieces[:-i], codes[i:], 0)
-        columns.append(following)
-    # Number the distinct beginnings, one word longer each time.
-    size = len(words.dictionary) + 1
-    group, counts = columns[0], None
-    for i, column in enumerate(columns[1:], 2):
-        _, first, group, counts = np.unique(group * size + column, return_index=True, return_inverse=True, return_counts=True)
-    texts_of = [words.dictionary.take(pa.array(c[first] - 1, mask=c[first] == 0)) for c in columns]
-    joined = pc.binary_join_element_wise(*texts_of, b" ", null_handling="skip")
-    return joined.cast(pa.string()), counts
-
-
-def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: ``lang, suffix, n`` of the texts, chunk by chunk."""
+class Words:
+    """The words of some texts of one language, by number, in order."""
+
+    def __init__(self, texts: list[bytes], lang: str):
+        data = np.frombuffer(b"\n".join(texts).translate(BYTES), np.uint8)
+        inside = (data != BREAK) & (data != SPACE)
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+        starts, ends = edges[::2], edges[1::2]
+        offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]
+        encoded = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
+        self.lang, self.names, self.numbers = lang, encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        pieces = np.cumsum(data == BREAK)[starts]
+        self.paired = np.append(pieces[1:] == pieces[:-1], False)[: len(starts)]  # the next word is in the same piece
+
+    def pair_slots(self) -> np.ndarray:
+        """The slot of each word and its next one, the same in all tasks."""
+        names = np.array([self.lang.encode(), *self.names.to_pylist()], object)
+        hashes = pd.util.hash_array(names, categorize=False)
+        first = (hashes[1:] ^ hashes[0])[self.numbers]
+        mixed = first * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes[1:][self.numbers], -1)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def suffixes(self, possible: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The distinct suffixes, joined by spaces, and their counts. ``possible`` has a bit for each slot."""
+        slots = self.pair_slots()
+        goes_on = self.paired & ((possible[slots >> 3] >> (slots & 7)) & 1).astype(bool)
+        columns, inside = [self.numbers + 1], goes_on
+        for i in range(1, MAX_WORDS):
+            columns.append(np.where(inside, np.roll(columns[0], -i), 0))
+            inside = inside & np.roll(goes_on, -i)
+        columns = [c[goes_on] for c in columns]
+        # Number the distinct beginnings, one word longer each time.
+        group, first, counts = columns[0], None, None
+        for column in columns[1:]:
+            _, first, group, counts = np.unique(
+                group * (len(self.names) + 1) + column, return_index=True, return_inverse=True, return_counts=True
+            )
+        parts = [self.names.take(pa.array(c[first] - 1, mask=c[first] == 0)) for c in columns]
+        return pc.binary_join_element_wise(*parts, b" ", null_handling="skip").cast(pa.string()), counts
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    """The words of the rows ``lang, text``, by language and in chunks of bounded size."""
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
         texts = batch.column("text").cast(pa.binary())
         sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-        for code, lang in enumerate(langs.dictionary):
+        for code, lang in enumerate(langs.dictionary.to_pylist()):
             rows = np.flatnonzero(langs.indices.to_numpy() == code)
             chunk = np.cumsum(sizes[rows]) // CHUNK_BYTES
             for part in np.split(rows, np.flatnonzero(np.diff(chunk)) + 1):
-                suffixes, counts = suffixes_of(texts.take(pa.array(part)).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(suffixes)), suffixes, pa.array(counts, pa.int64())], names=["lang", "suffix", "n"]
-                )
+                words = Words(texts.take(pa.array(part)).to_pylist(), lang)
+                if len(words.numbers):
+                    yield words
+
+
+def _word_and_slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: counts of words (``lang, word``) and of pairs (``slot``)."""
+    for words in _chunks(batches):
+        slots, pairs = np.unique(words.pair_slots()[words.paired], return_counts=True)
+        names = words.names.cast(pa.string())
+        langs = pa.repeat(words.lang, len(names))
+        counts = pa.array(np.bincount(words.numbers, minlength=len(names)))
+        yield pa.RecordBatch.from_arrays([langs, names, pa.nulls(len(names), pa.int32()), counts], names=["lang", "word", "slot", "n"])
+        none = pa.nulls(len(slots), pa.string())
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(slots, pa.int32()), pa.array(pairs)], names=["lang", "word", "slot", "n"])
+
+
+def _slot_bits(counts: DataFrame, least_count: int) -> np.ndarray:
+    """A bit for each slot that holds at least ``least_count`` pairs, 8 MB at most."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(F.lit(63)))
+    full = counts.where(F.col("slot").isNotNull() & (F.col("n") >= least_count))
+    found = full.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    possible = np.zeros(1 << (SLOT_BITS - 6), "<i8")
+    possible[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return possible.view(np.uint8)
+
+
+def _suffix_rows(possible):
+    """Task function: ``lang, suffix, n``, by the broadcast bits of the possible pairs."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _chunks(batches):
+            suffixes, counts = words.suffixes(possible.value)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(words.lang, len(suffixes)), suffixes, pa.array(counts, pa.int64())], names=["lang", "suffix", "n"]
+            )
+
+    return rows
 
 
 def quicksort_counts(keys: list[np.ndarray], weights: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -167,12 +221,11 @@ def _first_words(text: Column, n: int | Column) -> Column:
 
 def phrase_counts(suffixes: DataFrame, least_count: int) -> DataFrame:
     """``lang, phrase, n`` of all phrases of 2 to ``MAX_WORDS`` words with at least ``least_count`` occurrences."""
-    longer = suffixes.where(F.contains("suffix", F.lit(" ")))
     start = F.xxhash64("lang", _first_words(F.col("suffix"), 2))
-    rows = longer.withColumn("_slot", F.pmod(start, F.lit(SLOTS)))
+    rows = suffixes.withColumn("_slot", F.pmod(start, F.lit(HOT_SLOTS)))
     slots = rows.groupBy("_slot").agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_ROWS)
     rows = rows.join(F.broadcast(slots), "_slot", "left").withColumn("spread", F.col("_rows").isNotNull())
-    tasks = longer.count() // TASK_ROWS + 1
+    tasks = suffixes.count() // TASK_ROWS + 1
     route = F.when(F.col("spread"), F.xxhash64("lang", "suffix")).otherwise(start)
     routed = rows.select("lang", "suffix", "n", "spread", route.alias("_route")).repartition(tasks, "_route").drop("_route")
     counts = routed.mapInArrow(_count_phrases(least_count), "lang string, suffix string, words int, n long")
@@ -204,10 +257,12 @@ def collocations(docs: DataFrame, *, least_count: int = LEAST_COUNT, most: int =
     table gives no rows. Long texts are used whole.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    suffixes = staged(texts.mapInArrow(_suffix_rows, "lang string, suffix string, n long"), "suffixes")
-    # Every occurrence of a word begins one suffix.
-    words = suffixes.groupBy("lang", _first_words(F.col("suffix"), 1).alias("phrase")).agg(F.sum("n").alias("n"))
-    words = staged(words, "words")
+    counts = texts.mapInArrow(_word_and_slot_rows, "lang string, word string, slot int, n long")
+    counts = counts.groupBy("lang", "word", "slot").agg(F.sum("n").alias("n"))
+    counts = staged(counts.where(F.col("word").isNotNull() | (F.col("n") >= least_count)), "words")
+    words = counts.where("word IS NOT NULL").select("lang", F.col("word").alias("phrase"), "n")
+    possible = docs.sparkSession.sparkContext.broadcast(_slot_bits(counts, least_count))
+    suffixes = staged(texts.mapInArrow(_suffix_rows(possible), "lang string, suffix string, n long"), "suffixes")
     phrases = staged(phrase_counts(suffixes, least_count), "phrases")
     candidates = phrases.withColumnRenamed("n", "a")
 
