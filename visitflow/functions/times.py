@@ -32,6 +32,11 @@ def epoch_to_wall(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", held, wall_literal(_EPOCH))
 
 
+def wall_to_epoch(wall: Column) -> Column:
+    """The epoch seconds of a UTC wall time without zone."""
+    return F.timestamp_diff("SECOND", wall_literal(_EPOCH), wall)
+
+
 def parse_clock_text(text: Column) -> Column:
     """``yyyy-MM-dd H:m:s`` text as timestamp_ntz; NULL unless a real date and time.
 

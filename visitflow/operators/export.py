@@ -131,6 +131,25 @@ def flatten_with_rejects(raw: DataFrame, keep: list[str] | None = None) -> DataF
     )
 
 
+def content_key(columns: list[str]) -> Column:
+    """A hash of a row's text, with missing values apart from empty ones."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
+def number_copies(rows: DataFrame, content: str, copy: str) -> DataFrame:
+    """Number rows of equal ``content`` from 0 in the column ``copy``.
+
+    Equal rows are interchangeable, so each content is kept once and repeated as
+    often as it was counted. No sort is needed, the numbers do not depend on how
+    the input is split, and a row with very many copies fills no task.
+    """
+    repeated = rows.groupBy(content).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    single = rows.join(repeated, content, "left_anti").withColumn(copy, F.lit(0).cast("long"))
+    numbers = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)
+    again = rows.join(repeated, content, "left_semi").dropDuplicates([content]).join(repeated, content)
+    return single.unionByName(again.withColumn(copy, F.explode(numbers)).drop("_copies"))
+
+
 def accepted_sessions(flat: DataFrame) -> DataFrame:
     """The 23 session columns of the accepted rows of :func:`flatten_with_rejects`."""
     return flat.where(F.col("_reject").isNull()).select(*SESSION_BATCH_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.times import compact_date
 from visitflow.schemas import EXPORT_COLUMNS
+from visitflow.sources.files import CSV_WRITE_OPTIONS
 
 
 def month_start(date_text: Column) -> Column:
@@ -60,6 +61,6 @@ def split_by_month(raw: DataFrame, path: str, fmt: str = "parquet") -> None:
     out = with_month(raw.select(*EXPORT_COLUMNS)).withColumn("month", F.col("month_start"))
     writer = out.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        writer.options(**CSV_WRITE_OPTIONS).csv(path)
     else:
         writer.parquet(path)

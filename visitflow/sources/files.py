@@ -42,9 +42,11 @@ PAGEVIEW_FILE_SCHEMA = T.StructType(
     ]
 )
 
-# Quoted empty fields are empty text and unquoted empty fields are NULL: the
-# null marker is set to a character that never occurs in the files.
-CSV_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "multiLine": True, "nullValue": "\u0000"}
+# Text survives these options as it is: outer spaces, quotes, backslashes and line
+# breaks. NULL is an unquoted empty field and empty text a quoted one. The null
+# marker of the reader is a text that never occurs, or it would take empty text for NULL.
+CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = CSV_WRITE_OPTIONS | {"mode": "FAILFAST", "multiLine": True, "nullValue": "\u0000no value\u0000"}
 
 
 def _read_csv_files(spark: SparkSession, path: str, schema: T.StructType, glob: str) -> DataFrame:
