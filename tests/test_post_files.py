@@ -1,34 +1,43 @@
-"""Bulk JSON array files of posted records read back element by element."""
+"""JSON array files of session records. All records are made up for the test."""
 
 import json
-import os
-
-import pyarrow.parquet as pq
-
-from visitflow import store
-from visitflow.operators import posts as P
-from visitflow.sources.posts import read_posted_json_arrays
-
-
-def test_json_array_files(spark, sf0001):
-    rows = pq.read_table(os.path.join(sf0001, "session_posts.parquet")).to_pylist()
-    records = []
-    for r in rows:
-        try:
-            records.append(json.loads(r["body"]))
-        except ValueError:
-            continue
-    folder = store.scratch_dir(spark, "post-files")
-    os.makedirs(folder)
-    half = len(records) // 2
-    for i, part in enumerate([records[:half], records[half:]]):
-        with open(os.path.join(folder, f"posts_{i}.json"), "w") as f:
-            json.dump(part, f, indent=2)
-    got = read_posted_json_arrays(spark, folder).collect()
-    assert len(got) == len(records)
-    assert len({r["post_id"] for r in got}) == len(got)
-    assert sorted(json.dumps(json.loads(r["body"]), sort_keys=True) for r in got) == sorted(
-        json.dumps(x, sort_keys=True) for x in records
-    )
-    checked = P.validate_sessions(read_posted_json_arrays(spark, folder))
-    assert checked.where("valid").count() > 0
+
+from tests.test_ingest_faults import MADE_UP
+from visitflow.plans import archive_jobs, facts
+from visitflow.schemas import SESSION_FIELDS
+from visitflow.sources.posts import array_elements
+
+
+def test_elements_are_cut_out_as_they_stand():
+    assert array_elements(' [ {"a": 1.0,"a":2} ,"]",\n[1, 2], null ]\n') == ['{"a": 1.0,"a":2}', '"]"', "[1, 2]", "null"]
+    assert array_elements("[]") == array_elements(" [ ] ") == []
+    damaged = ["", " ", "[", "]", "[1", "[1,]", "[,1]", "[1 2]", "[1]]", "[1] x", '{"a": [1]}', '"[1]"', "[{]}", "[" * 100000]
+    assert [array_elements(t) for t in damaged] == [None] * len(damaged)
+
+
+def test_archives_apply_in_order(spark, tmp_path):
+    """The last element wins over all files; everything else is reported with its place."""
+
+    def record(**changes):
+        return json.dumps(MADE_UP | changes)
+
+    nested = json.dumps(record(session_id="text"))  # a text that holds a record is not one
+    files = {
+        "a-2024-01-02.json": f'[{record(session_city="second")}, {record(session_id="b")}, {nested}]',
+        "a-2024-01-01.json": f'[{record(session_city="first")}, {record(session_id="c", session_revenue="abc")}]',
+        "a-2024-01-03.json": f'[{record(session_city="third")}',
+        "a-2024-01-04.json": "[]",
+    }
+    (tmp_path / "files").mkdir()
+    for name, text in files.items():
+        (tmp_path / "files" / name).write_text(text)
+    table, rejects = str(tmp_path / "t"), str(tmp_path / "rejects")
+    facts.create_sessions_table(spark, table, facts.empty_like(spark, SESSION_FIELDS))
+    archive_jobs.replay_session_archives(spark, str(tmp_path / "files"), table, rejects, str(tmp_path))
+    assert {(r.session_id, r.session_city) for r in facts.read_sessions(spark, table).collect()} == {("x", "second"), ("b", "x")}
+    got = {(r.file[-7:-5], r.position, r.record is None, r.reason) for r in spark.read.parquet(rejects).collect()}
+    assert got == {
+        ("01", 1, False, "session_revenue: wrong type"),
+        ("02", 2, False, "body is not a JSON object"),
+        ("03", None, True, "file is not a JSON array"),
+    }

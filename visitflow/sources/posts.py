@@ -1,48 +1,66 @@
-"""Posted records delivered in bulk as JSON array files.
-
-A file holds one JSON array of records (the shape a replay client sends one
-by one). Each element becomes one post: ``body`` is the element's JSON
-text, ``received_at`` the file's modification time (UTC wall time) and
-``post_id`` increases with arrival, then with the position in the file, so
-the posts feed the same validation, backfill and ingest as posted records.
-Files parse in parallel; each file is read whole, as any JSON array must be.
+"""Posted records delivered in bulk, as files that hold one JSON array each.
+
+Such a file is what a client sends record by record. Its elements are cut out
+as text, exactly as they stand, so they go through the same validation as
+posted records. Files are parsed in parallel; each is read whole, as a JSON
+array has to be, so a file has to fit into a task's memory.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Positions within one file stay below this, so ids of different files never collide.
-MAX_RECORDS_PER_FILE = 1_000_000_000
+BLANKS = re.compile(r"[ \t\n\r]*")
+DECODER = json.JSONDecoder()
+
+
+def array_elements(text: str) -> list[str] | None:
+    """The text of each element of a JSON array; None if the text is anything else."""
+
+    def after_blanks(at: int) -> int:
+        return BLANKS.match(text, at).end()
+
+    at = after_blanks(0)
+    if text[at : at + 1] != "[":
+        return None
+    elements, at = [], after_blanks(at + 1)
+    try:
+        while elements or text[at : at + 1] != "]":
+            end = DECODER.raw_decode(text, at)[1]
+            elements.append(text[at:end])
+            at = after_blanks(end)
+            if text[at : at + 1] == "]":
+                break
+            if text[at : at + 1] != ",":
+                return None
+            at = after_blanks(at + 1)
+    except (ValueError, RecursionError):
+        return None
+    return elements if after_blanks(at + 1) == len(text) else None
+
+
+def _element_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            elements = array_elements(row["value"])
+            bodies = [None] if elements is None else elements
+            places = [None] if elements is None else list(range(len(bodies)))
+            columns = [pa.array([row["file"]] * len(bodies), pa.string()), pa.array(places, pa.int64()), pa.array(bodies, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["file", "position", "body"])
 
 
-def read_posted_json_arrays(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
-    """(post_id, received_at, body) for every element of every JSON array file.
+def read_json_archives(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
+    """``file, position, body`` of every element of every file below ``path``.
 
-    Files are ranked by (modification time, path) on a one-row-per-file
-    list, which is joined back to the parsed elements, so no file's text
-    moves to the ranking task.
+    Positions count from 0. A file that is no JSON array gives one row without
+    position and body.
     """
-    from pyspark.sql import Window
-
-    files = spark.read.text(path, wholetext=True, pathGlobFilter=glob).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-    )
-    damaged = F.raise_error(F.concat(F.lit("not a JSON array: "), "_path")).cast("array<string>")
-    elements = files.select(
-        "_path",
-        "_mtime",
-        F.posexplode(F.coalesce(F.from_json(F.col("value"), "array<string>"), damaged)).alias("pos", "body"),
-    )
-    order = files.select("_path", "_mtime").withColumn(
-        "_rank", F.row_number().over(Window.orderBy("_mtime", "_path")).cast("long")
-    )
-    received = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("_mtime").cast("timestamp_ntz"))
-    return elements.join(order.select("_path", "_rank"), "_path").select(
-        (F.col("_rank") * F.lit(MAX_RECORDS_PER_FILE) + F.col("pos")).cast("long").alias("post_id"),
-        received.alias("received_at"),
-        F.col("body"),
-    )
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
+    files = files.select(F.col("_metadata.file_path").alias("file"), "value")
+    return files.mapInArrow(_element_rows, "file string, position long, body string")
