@@ -26,8 +26,8 @@ from visitflow.sources.tables import read_table
 # Context length in bytes. A context, its next byte and a flag share 64 bits, so
 # 6 is the most; each further byte triples the contexts that blocks ask for.
 DEPTH = 5
-# Bytes of text in a block, on average. Larger blocks ask for less in all.
-BLOCK_BYTES = 64 << 20
+# Bytes of text in a block, on average. Larger blocks ask for less in all but fill their task.
+BLOCK_BYTES = 16 << 20
 
 WORD, BYTES = 0, 1
 # What the estimator adds to the counts of zeros and of ones.
