@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -27,6 +28,9 @@ from visitflow.sources.tables import read_table
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Up to here Python and the pattern agree on what a letter is, whatever their Unicode versions.
+LAST_PLAIN_LETTER = "\u024f"
+
 # Entries that each memo of a worker may hold before it is emptied.
 MEMO_ENTRIES = 500_000
 # Longer strings are not remembered.
@@ -68,8 +72,9 @@ class BytePairCodec:
         self.split = regex.compile(pattern).findall
         self.matches = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self.matches.add_word(token.decode("latin-1"), (len(token), rank))
+            self.matches.add_word(token.decode("latin-1"), rank)
         self.matches.make_automaton()
+        self.longest = max(map(len, ranks), default=0)
         self.neighbours: dict[tuple[int | None, int], bool] = {}
         self.at_start = _Memo(self._encode_part)
         self.after_space = _Memo(lambda part: self._encode_part(" " + part))
@@ -103,13 +108,31 @@ class BytePairCodec:
         """Tokens of one piece of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        # Vocabulary entries that begin at each position, shortest first.
-        starting: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for last, (length, rank) in self.matches.iter(piece.decode("latin-1")):
-            starting[last - length + 1].append((length, rank))
+        text = piece.decode("latin-1")
+        ranks, known, left = self.ranks, self.neighbours, None
+        # Mostly the longest entries, one after the other, fit together as they are.
+        longest = [rank for _, rank in self.matches.iter_long(text)]
+        for right in longest:
+            fits = known.get((left, right))
+            if not (self._fit(left, right) if fits is None else fits):
+                break
+            left = right
+        else:
+            return longest
+        # Vocabulary entries that begin at a position, shortest first; found when it is reached.
+        starting: dict[int, list[tuple[int, int]]] = {}
+
+        def entries(at: int) -> list[tuple[int, int]]:
+            found = starting.get(at)
+            if found is None:
+                end = at + self.matches.longest_prefix(text[at : at + self.longest]) + 1
+                ends = range(at + 1, end)
+                found = starting[at] = [(e - at, ranks[piece[at:e]]) for e in ends if piece[at:e] in ranks]
+            return found
+
         tokens: list[tuple[int, int]] = []
         dead = bytearray(len(piece) + 1)
-        at, choices = 0, starting[0]
+        at, choices = 0, entries(0)
         n = len(choices)
         taken: list[int] = []
         while at < len(piece):
@@ -117,7 +140,10 @@ class BytePairCodec:
             while n:
                 n -= 1
                 length, rank = choices[n]
-                if not dead[at + length] and self._fit(left, rank):
+                if dead[at + length]:
+                    continue
+                fits = known.get((left, rank))
+                if self._fit(left, rank) if fits is None else fits:
                     tokens.append((length, rank))
                     taken.append(n)
                     at += length
@@ -127,16 +153,18 @@ class BytePairCodec:
                     raise ValueError("the vocabulary lacks a byte of the text")
                 dead[at] = 1
                 at -= tokens.pop()[0]
-                choices, n = starting[at], taken.pop()
+                choices, n = entries(at), taken.pop()
                 continue
             if at < len(piece):
-                choices = starting[at]
+                choices = entries(at)
                 n = len(choices)
         return [rank for _, rank in tokens]
 
     def _encode_part(self, part: str) -> bytes:
-        ids = [i for piece in self.split(part) for i in self.encode_piece(piece.encode())]
-        return np.array(ids, dtype=np.int32).tobytes()
+        letters = part[1:] if part[:1] == " " else part
+        if letters.isalpha() and max(letters) <= LAST_PLAIN_LETTER:  # one piece of the pattern
+            return array("i", self.encode_piece(part.encode())).tobytes()
+        return array("i", [i for piece in self.split(part) for i in self.encode_piece(piece.encode())]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
