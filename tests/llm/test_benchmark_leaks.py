@@ -37,6 +37,7 @@ def test_changed_values(spark):
         None,
         "",
         "many apples " * 4000,
+        "1,5" * 20_000 + "." * 20_000,
     ]
     rows = [(i, t, "x") for i, t in enumerate(docs)] + [(0, docs[0], "y")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, item_id string")

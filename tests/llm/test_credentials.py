@@ -71,3 +71,10 @@ def test_redaction_keeps_the_rest(spark):
     assert sorted((r.doc_id, r.text) for r in got.collect() if r.text is not None) == [
         (1, ""), (2, "plain"), (3, "é [REDACTED] x"), (3, "é [REDACTED] x"), (4, "[REDACTED]"), (5, "a [REDACTED] [REDACTED] c"),
     ]
+
+
+def test_long_runs_end_soon(spark):
+    """Letters without a space, and addresses with very many dots."""
+    texts = ["acgt" * 50_000, "a@b" + ".c" * 30_000 + " password=abc", "a@b" + "." * 100_000, "1." * 50_000, "x-" * 50_000 + "://h"]
+    spans = {r.doc_id: r.spans for r in scan_secrets(frame(spark, texts)).collect()}
+    assert spans == {0: "", 1: "identity:0:60003,secret:60004:60016", 2: "", 3: "", 4: ""}

@@ -56,3 +56,16 @@ def test_text_that_a_host_repeats(spark):
     rows += [(i, f"http://b.example/{i}", "<body><article><div class='text'>One story</div></article></body>") for i in range(4, 8)]
     got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Story {i}\n\nPart two of {i}" if i < 4 else "One story" for i in range(8)}
+
+
+def test_headers_quotes_and_tags_without_end(spark):
+    bodies = {
+        "<body><header>My Site</header><p>Story</p></body>": "Story",
+        "<header>Site</header><article><header><h1>Title</h1></header><p>Story</p></article>": "Title\n\nStory",
+        "<p title=Bob's>One</p><p title=\"a > b\">Two</p><p title = 'it\">'>Three</p>": "One\n\nTwo\n\nThree",
+        "<p>Story</p>" + "<a " * 100_000: "Story",
+        "<p>Story</p>" + "<!" * 100_000: "Story",
+        "<p>1 < 2</p><p class=\"x>Open</p>": "1 < 2\n\nOpen",
+    }
+    df = spark.createDataFrame([(i, f"http://{i}.example/", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert [r.text for r in page_texts(df).orderBy("page_id").collect()] == list(bodies.values())

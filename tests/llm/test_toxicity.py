@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from visitflow.llm.toxicity import CATEGORIES, learn, score, toxicity, without_toxic
@@ -33,7 +32,11 @@ def test_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.where("doc_id >= 60").collect()) == [500, 501, 502]
 
 
-def test_one_label_only(spark):
-    documents = spark.createDataFrame([(1, "a")], "doc_id long, text string")
-    with pytest.raises(ValueError):
-        toxicity(documents, spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int"))
+def test_rare_and_missing_labels(spark):
+    """One toxic row among 30 is enough to learn from; with one label, or none, no text is told apart."""
+    documents = spark.createDataFrame([(i, "blockhead" if i == 7 else f"fine {i}") for i in range(30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, int(i == 7)) for i in range(30)], "doc_id long, quality int, toxic int")
+    assert toxicity(documents, labels).where("p_toxic < 0.5").count() >= 29
+    for few in (labels.where("doc_id = 1"), labels.where("toxic = 0"), labels.limit(0)):
+        assert toxicity(documents, few).select("p_toxic").distinct().count() <= 2
+        assert without_toxic(documents, labels.where("toxic = 0")).count() == 30

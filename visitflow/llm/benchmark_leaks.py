@@ -41,7 +41,7 @@ NUMBER, UNIT, NAME = "0", "0u", "0n"
 # Each pattern begins with a single character or class, so that most positions
 # of a text are ruled out at once.
 _NAME = r"\p{Lu}(?<=[^.!?\s]['\"(]?[ \t]['\"(]?\p{Lu})\p{L}*"
-_NUMBER = r"\d(?:\d|[.,](?=\d))*"
+_NUMBER = r"\d(?:[\d.,]*\d)?"
 _UNIT = rf"(?i:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])"
 _MARKS = r"[!-/:-@\[-`{-~\u2010-\u2027\u00ab\u00bb\u00a1\u00bf]+"
 

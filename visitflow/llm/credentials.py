@@ -20,8 +20,10 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 # length can stand in the pattern.
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-IDENTITY = r"""(?i)[a-z0-9._+-]+@[a-z0-9-]+(?:\.[a-z0-9-]+)+|\b(?:user(?:_?name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[a-z0-9_.@-]+"""
-ENDPOINT = r"""[a-z][a-z0-9+.-]*://[^\s"'<>]+|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]+)?(?![0-9.])"""
+# The parts before "@" and "://" have a greatest length, and no group repeats without
+# one: so a very long run of letters or dots takes neither long nor a deep stack.
+IDENTITY = r"""(?i)[a-z0-9._+-]{1,64}@[a-z0-9-]{1,63}\.[a-z0-9.-]*[a-z0-9-]|\b(?:user(?:_?name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[a-z0-9_.@-]+"""
+ENDPOINT = r"""[a-z][a-z0-9+.-]{0,30}://[^\s"'<>]+|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]+)?(?![0-9.])"""
 
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "secret", "identity", "endpoint"]

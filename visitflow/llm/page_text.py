@@ -49,7 +49,10 @@ BLOCKS = {
 # Elements that can be a slot with the article, the likeliest kinds last.
 SLOTS = ["body", "td", "div", "section", "main", "article"]
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+# Quotes hold a ">" only behind "=", and a tag without end takes in the rest of the page, as in browsers.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)""", re.S
+)
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -85,13 +88,18 @@ def tag_of(name: str, names: str) -> str:
 
 def outside_furniture(found: list[tuple[str, str, str]], wrappers: set[int]) -> Iterator[tuple[int, int]]:
     """Stretches of parts outside furniture; an element left open ends with the page."""
-    inside, depth, start = "", 0, 0
+    inside, depth, start, core = "", 0, 0, 0
     for at, (kind, name, value) in enumerate(found):
         if depth:
             depth += (name == inside) * ((kind == "open") - (kind == "close"))
             if not depth:
                 start = at + 1
-        elif kind == "open" and name not in VOID and at not in wrappers and is_furniture(name, value):
+            continue
+        if name in ("main", "article"):
+            core = max(0, core + (kind == "open") - (kind == "close"))
+        # The header of an article has its title; any other is the site's.
+        cut = is_furniture(name, value) or name == "header" and not core
+        if kind == "open" and name not in VOID and at not in wrappers and cut:
             yield start, at
             inside, depth = name, 1
     if not depth:

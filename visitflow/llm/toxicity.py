@@ -73,9 +73,14 @@ class WordModel:
 
 
 def fit_words(slots: np.ndarray, sizes: np.ndarray, before: np.ndarray, label: np.ndarray) -> WordModel:
-    """Choose the telling words and fit their weights by Newton's method."""
+    """Choose the telling words and fit their weights by Newton's method.
+
+    Where all rows have one label, or there are none, every text gets the share of
+    ones, kept off 0 and 1 by one made-up row of each label.
+    """
     if not 0 < label.sum() < len(label):
-        raise ValueError("the labelled rows need to hold both labels of each category")
+        share = (label.sum() + 1) / (len(label) + 2)
+        return WordModel(np.zeros(0, np.int64), np.append(np.zeros(before.shape[1]), np.log(share / (1 - share))))
     own = np.repeat(label, sizes)
     n1, n0 = label.sum(), (1 - label).sum()
     with_1, all_ = np.bincount(slots[own == 1], minlength=SLOTS), np.bincount(slots, minlength=SLOTS)
@@ -103,8 +108,11 @@ def fit_chain(slots: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> list[
         models.append(fit_words(slots, sizes, before, labels[:, i]))
         if i + 1 < labels.shape[1]:
             unseen = np.zeros(len(rows))
+            # Rows of each label are dealt in turn, so that all folds hold rare ones.
+            dealt = np.empty(len(rows), np.int64)
+            dealt[np.argsort(labels[:, i], kind="stable")] = rows % FOLDS
             for fold in range(FOLDS):
-                held_out = rows % FOLDS == fold
+                held_out = dealt == fold
                 of_fold = np.repeat(held_out, sizes)
                 model = fit_words(slots[~of_fold], sizes[~held_out], before[~held_out], labels[~held_out, i])
                 unseen[held_out] = model.probability(slots[of_fold], sizes[held_out], before[held_out])
@@ -124,7 +132,7 @@ def learn(documents: DataFrame, labels: DataFrame, categories: list[str], rows:
     """Fit a chain on up to ``rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and a 0/1 column for each category; rows with a
-    null are left out. Both labels of each category must occur.
+    null are left out. A category with one label, or none, gives all texts one probability.
     """
     labels = labels.select("doc_id", *categories).dropna()
     chosen = staged(labels.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(rows), "toxicity-labels")
