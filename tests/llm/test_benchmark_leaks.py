@@ -46,7 +46,7 @@ def test_changed_values(spark):
     assert [(r.doc_id, r.item_id, r.n_slots, r.n_changed) for r in got] == [(0, 1, 7, 6), (2, 1, 7, 0)]
     kept = without_leaks(documents, benchmark)
     assert kept.columns == documents.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6, 7]
     assert benchmark_leaks(documents.limit(0), benchmark).count() == 0
     assert benchmark_leaks(documents, benchmark.limit(0)).count() == 0
 

@@ -89,6 +89,34 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _text_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of set ids whose texts are similar enough.
+
+    Texts travel instead of their shingles, as they take far less room, and only
+    where the numbers of shingles allow a link.
+    """
+
+    def run(batches):
+        for batch in batches:
+            a, left, right = batch.column(0).to_pylist(), batch.column(2).cast(pa.binary()), batch.column(3).cast(pa.binary())
+            known: dict[int, np.ndarray] = {}
+            linked = []
+            for row, own in enumerate(a):
+                if own not in known:
+                    known[own] = shingle_sets([left[row].as_py()], width)[0]
+                other = shingle_sets([right[row].as_py()], width)[0]
+                both = len(np.intersect1d(known[own], other, assume_unique=True))
+                linked.append(100 * both >= percent * (len(known[own]) + len(other) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"n_{end}")), end)
+    pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b")
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("set_id").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+
+
 def _slot(shingles: np.ndarray) -> np.ndarray:
     return mix(shingles.view(np.uint64)) % np.uint64(RARITY_SLOTS)
 
@@ -187,17 +215,18 @@ def near_duplicate_components(
         .distinct(),
         "shared-signatures",
     )
-    one_text = found.groupBy("set_id").agg(F.min("text_key").alias("text_key")).join(shared.select("set_id").distinct(), "set_id")
-    one_text = documents.withColumn("text_key", _text_key()).join(one_text, "text_key").select("set_id", "text")
-    sets = staged(_shingle_arrays(one_text, width).dropDuplicates(["set_id"]), "candidate-sets")
+    one_text = found.groupBy("set_id", "n_shingles").agg(F.min("text_key").alias("text_key")).join(shared.select("set_id").distinct(), "set_id")
+    one_text = documents.withColumn("text_key", _text_key()).join(one_text, "text_key").select("set_id", "n_shingles", "text")
+    texts = staged(one_text.dropDuplicates(["set_id"]), "candidate-texts")
 
     pairs = shared.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = staged(_links(pairs, sets, percent), "links")
+    links = staged(_text_links(pairs, texts, width, percent), "links")
     members = connected_components(links, "a", "b").withColumnsRenamed({"node": "set_id"})
 
     known = shared.join(members, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     apart = known.join(mixed, "signature", "left_semi").select("set_id", "component").distinct()
+    sets = _shingle_arrays(texts.join(apart, "set_id", "left_semi").select("set_id", "text"), width)
     apart = staged(sets.join(apart, "set_id"), "sets-apart")
     rare = staged(_rare_shingles(apart, percent), "rare-shingles")
     # Further links join whole components.
