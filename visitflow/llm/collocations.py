@@ -37,7 +37,7 @@ CONTAINED_PER_CENT = 80
 PHRASES_PER_LANG = 2000
 
 CHUNK_BYTES = 2 << 20  # text that a task turns into suffixes at a time
-TASK_ROWS = 1 << 20  # suffixes that a task sorts at a time
+TASK_ROWS = 1 << 19  # suffixes that a task sorts at a time
 HOT_ROWS = TASK_ROWS // 4  # suffixes with one beginning, from which on they are spread
 HOT_SLOTS = 1 << 20  # beginnings are counted by hash to find these
 SLOT_BITS = 26  # pairs are counted in 2 ** 26 slots, which make up 8 MB of bits
