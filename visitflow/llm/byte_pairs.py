@@ -32,7 +32,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LAST_PLAIN_LETTER = "\u024f"
 
 # Entries that each memo of a worker may hold before it is emptied.
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 1_000_000
 # Longer strings are not remembered.
 MEMO_CHARS = 64
 
