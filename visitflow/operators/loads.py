@@ -11,6 +11,8 @@ in one place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +57,13 @@ def session_file_rows(loads: DataFrame) -> DataFrame:
     )
 
 
-def session_files_batch(loads: DataFrame) -> DataFrame:
-    """The net row per session_id of all session files, as stored sessions."""
-    rows = session_file_rows(loads).withColumn("_order", file_order())
-    return last_row_per_key(rows, "session_id", F.col("_order")).select(*SESSION_COLUMNS)
+def session_files_batch(loads: DataFrame, columns: Sequence[str] = SESSION_COLUMNS) -> DataFrame:
+    """The net row per session_id of all session files, as stored sessions.
+
+    ``columns`` narrows what is read; ``file_name`` tells which file a row is from.
+    """
+    rows = session_file_rows(loads).withColumn("_order", file_order()).select(*columns, "_order")
+    return last_row_per_key(rows, "session_id", F.col("_order")).select(*columns)
 
 
 def upsert_rows(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
@@ -66,9 +71,9 @@ def upsert_rows(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFram
     return target.join(batch.select(*key), key, "left_anti").unionByName(batch.select(*target.columns))
 
 
-def apply_session_files(stored: DataFrame, loads: DataFrame) -> DataFrame:
+def apply_session_files(stored: DataFrame, loads: DataFrame, columns: Sequence[str] = SESSION_COLUMNS) -> DataFrame:
     """The sessions table after applying every session file, as a DataFrame."""
-    return upsert_rows(stored.select(*SESSION_COLUMNS), session_files_batch(loads), ["session_id"])
+    return upsert_rows(stored.select(*columns), session_files_batch(loads, columns), ["session_id"])
 
 
 def pageview_file_rows(loads: DataFrame, *, strict: bool = True) -> DataFrame:
@@ -96,10 +101,10 @@ def pageview_file_rows(loads: DataFrame, *, strict: bool = True) -> DataFrame:
     )
 
 
-def pageview_files_batch(loads: DataFrame) -> DataFrame:
+def pageview_files_batch(loads: DataFrame, columns: Sequence[str] = PAGEVIEW_COLUMNS) -> DataFrame:
     """The net row per pageview_id of all pageview files, as stored pageviews."""
-    rows = pageview_file_rows(loads).withColumn("_order", file_order())
-    return last_row_per_key(rows, "pageview_id", F.col("_order")).select(*PAGEVIEW_COLUMNS)
+    rows = pageview_file_rows(loads).withColumn("_order", file_order()).select(*columns, "_order")
+    return last_row_per_key(rows, "pageview_id", F.col("_order")).select(*columns)
 
 
 def pageview_times(loads: DataFrame) -> DataFrame:
@@ -185,6 +190,25 @@ def session_day_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(new, "session_id").where(~F.col("old_day").eqNullSafe(F.col("new_day")))
 
 
+def pageviews_of_moved_sessions(before: DataFrame, after: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Pageviews whose session, by its id alone, changed its day in a load.
+
+    ``same_user`` is false where the load gave the session's id to another user.
+    """
+    old = before.select("session_id", F.to_date("session_start_time").alias("old_day"))
+    new = after.select("session_id", F.to_date("session_start_time").alias("new_day"), F.col("user_id").alias("owner"))
+    moved = old.join(new, "session_id").where(~F.col("old_day").eqNullSafe(F.col("new_day")))
+    return pageviews.join(moved, "session_id").select(
+        "pageview_id",
+        "user_id",
+        "session_id",
+        F.to_date("pageview_timestamp").alias("pageview_day"),
+        "old_day",
+        "new_day",
+        F.col("user_id").eqNullSafe(F.col("owner")).alias("same_user"),
+    )
+
+
 def session_day_counts(sessions: DataFrame) -> DataFrame:
     return (
         sessions.groupBy(F.to_date("session_start_time").alias("day"))
