@@ -71,3 +71,17 @@ def test_texts_that_share_an_id_or_have_none(spark):
     got = sorted(map(str, map(tuple, near_duplicate_components(df).collect())))
     want = [(None, 36, 5), (None, 37, 5), (5, 36, 5), (None, 0, None)] + [(1, 36, 1), (1, 37, 1)] * 2
     assert got == sorted(map(str, want))
+
+
+def test_copies_that_drifted_apart(spark):
+    """Changed copies of one text (made up), most of them linked with few others or none."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(240):
+        copy = list(words)
+        for place in rng.sample(range(150), rng.randrange(12)):
+            copy[place] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), width=4, percent=85)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 4, 85)

@@ -26,6 +26,8 @@ from visitflow.sources.tables import read_table
 # Slots of the table that estimates how common a shingle is; 4 bytes each.
 # The estimate only orders shingles, so collisions cost time, never links.
 RARITY_SLOTS = 1 << 18
+# Words of 64 bits in the bitmap that tells far apart sets without their shingles.
+BITMAP_WORDS = 8
 
 
 def _hashed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
@@ -139,8 +141,15 @@ def _rarity(sets: DataFrame) -> np.ndarray:
     return total
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Bits that each shingle of its slot flips: two bitmaps differ in no more bits than their sets in shingles."""
+    slots = (mix(shingles.view(np.uint64)) >> np.uint64(32)) % np.uint64(64 * BITMAP_WORDS)
+    odd = np.bincount(slots.astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of each set, so many that similar sets share one."""
+    """The rarest shingles of each set, so many that similar sets share one, each with the set's bitmap."""
     table = sets.sparkSession.sparkContext.broadcast(_rarity(sets))
 
     def run(batches):
@@ -150,15 +159,13 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
                 order = np.lexsort((own, table.value[_slot(own)]))
                 needed = len(own) - -(-percent * len(own) // 100) + 1
                 rare = own[order[:needed]]
-                same = [batch.column(0)[row].as_py(), batch.column(1)[row].as_py(), len(own)]
+                same = [batch.column(0)[row].as_py(), batch.column(1)[row].as_py(), len(own), *_bitmap(own)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rare), pa.array(len(own) - np.arange(len(rare))), *[pa.array(np.full(len(rare), v)) for v in same]],
-                    ["shingle", "n_left", "set_id", "component", "n"],
+                    [pa.array(rare), pa.array(len(own) - np.arange(len(rare))), *[pa.array(np.full(len(rare), v)) for v in same]], names
                 )
 
-    return sets.select("set_id", "component", "shingles").mapInArrow(
-        run, "shingle long, n_left long, set_id long, component long, n long"
-    )
+    names = ["shingle", "n_left", "set_id", "component", "n", *[f"bits_{i}" for i in range(BITMAP_WORDS)]]
+    return sets.select("set_id", "component", "shingles").mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
 def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
@@ -169,8 +176,12 @@ def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
     shingle that two sets share, in order of rarity, leaves room for no more
     common ones than either set has from there on; a pair with too little room
     at each shared shingle is no link. That rules out texts that have only a
-    frequent passage in common.
+    frequent passage in common. Sets whose bitmaps differ in more bits than
+    similar sets differ in shingles are no link either, which rules out most
+    copies of one text that changed too much in different places.
     """
+    apart = " + ".join(f"bit_count(x.bits_{i} ^ y.bits_{i})" for i in range(BITMAP_WORDS))
+    near = F.expr(f"(100 + {percent}) * ({apart}) <= (100 - {percent}) * (x.n + y.n)")
     enough = F.expr(f"(100 + {percent}) * least(x.n_left, y.n_left) >= {percent} * (x.n + y.n)")
     sizes = rows.groupBy("shingle", "component").count()
     largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
@@ -180,6 +191,7 @@ def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
         few.join(rows.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
         .where("x.component != y.component and (y.component = y.largest or x.set_id < y.set_id)")
         .where(enough)
+        .where(near)
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
         .distinct()
     )
