@@ -134,11 +134,13 @@ class Version:
         ]
 
 
-def live_version(spark: SparkSession, path: str) -> Version:
-    """The newest version of the table at ``path``."""
+def live_version(spark: SparkSession, path: str, number: int | None = None) -> Version:
+    """The newest version of the table at ``path``, or an earlier one by its number."""
     names = [n for n in names_in(spark, f"{path}/versions") if n.endswith(".json") and not n.startswith(("_", "."))]
+    if number is not None:
+        names = [n for n in names if n == f"{number:012d}.json"]
     if not names:
-        raise FileNotFoundError(f"no table at {path}")
+        raise FileNotFoundError(f"no table at {path}" if number is None else f"no version {number} of {path}")
     v = json.loads(spark.read.text(f"{path}/versions/{names[-1]}", wholetext=True).head()[0])
     return Version(v["number"], T.StructType.fromJson(v["columns"]), v["days"], v["streams"])
 
@@ -176,9 +178,12 @@ def _read(spark: SparkSession, path: str, version: Version, days: set[str] | Non
     return rows.select(*schema.names)
 
 
-def read_day_table(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows, with the day partition as the last column."""
-    return _read(spark, path, live_version(spark, path))
+def read_day_table(spark: SparkSession, path: str, number: int | None = None) -> DataFrame:
+    """The live rows, with the day partition as the last column.
+
+    ``number`` reads an earlier version, as long as its folders are kept.
+    """
+    return _read(spark, path, live_version(spark, path, number))
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
@@ -282,6 +287,32 @@ def upsert_days(
     return affected
 
 
+def replace_rows(
+    spark: SparkSession, path: str, gone: DataFrame, key: list[str], *, rows: DataFrame | None = None, day: Column | None = None
+) -> set[str]:
+    """Remove all rows that match a row of ``gone`` in its columns, and add ``rows`` in the same version.
+
+    ``key`` is the table's key, by which files are sorted. Days without a match
+    keep their files; days left without rows are gone. Returns the day folders
+    that lost rows. Nothing is written if there is nothing to change.
+    """
+    before = live_version(spark, path)
+    stored, match = _read(spark, path, before), gone.columns
+    affected = _day_folders(stored.join(gone, _same_key(stored, gone, match), "left_semi"))
+    if not affected and (rows is None or rows.isEmpty()):
+        return affected
+    old = _read(spark, path, before, affected)
+    left = old.join(gone, _same_key(old, gone, match), "left_anti") if affected else old.limit(0)
+    if rows is not None:
+        left = left.unionByName(_as_columns(rows.withColumn(DAY, day), before.columns))
+    load, days = _write_load(spark, path, left, key)
+    live = {d: list(loads) for d, loads in before.days.items() if d not in affected}
+    for d in days:
+        live.setdefault(d, []).append(load)
+    _commit(spark, path, replace(before, number=before.number + 1, days=live))
+    return affected
+
+
 def append_days(
     spark: SparkSession, path: str, rows: DataFrame, key: list[str], day: Column, *, stream: str | None = None, batch_id: int = 0
 ) -> bool:
