@@ -49,3 +49,7 @@ def test_erase(spark, tmp_path):
     assert set(store.live_version(spark, pageviews).days) == {"event_day=2024-01-01"}
     assert {r[0] for r in spark.table("visitflow.users_dim").select("user_id").collect()} == {"back", "new", "edge"}
     assert C.erase_users(spark, sessions, pageviews, C.CUTOFF, str(tmp_path)).count() == 0
+
+
+def test_erase_from_current_tables(spark, sf0001):
+    assert_same(C.erase_inactive_users(spark, sf0001), duck(sf0001), C.ERASE_INACTIVE_USERS_SQL)

@@ -12,7 +12,8 @@ from visitflow.functions.times import file_date, wall_literal
 from visitflow.operators import loads as L
 from visitflow.plans import facts
 from visitflow.plans.ingest_jobs import current_sessions_table, ingest_pageviews_into
-from visitflow.plans.load_jobs import load_pageviews_into_table
+from visitflow.plans.load_jobs import LOAD_PAGEVIEW_FILES_SQL, LOAD_SESSION_FILES_SQL, load_pageviews_into_table
+from visitflow.plans.post_jobs import INGEST_PAGEVIEW_POSTS_SQL, current_sessions_sql
 from visitflow.plans.user_models import build_users_dim_from
 from visitflow.schemas import SESSION_COLUMNS
 from visitflow.sources.tables import read_table
@@ -110,3 +111,11 @@ WITH net AS (
 SELECT * EXCLUDE (_load_id, _row_id) FROM session_store WHERE session_id NOT IN (SELECT session_id FROM net)
 UNION ALL BY NAME SELECT * FROM net
 """
+
+# DuckDB reference SQL: users last seen before the cutoff, with their rows in both tables.
+ERASE_INACTIVE_USERS_SQL = f"""
+WITH s AS ({current_sessions_sql(LOAD_SESSION_FILES_SQL)}), p AS ({LOAD_PAGEVIEW_FILES_SQL} UNION ALL {INGEST_PAGEVIEW_POSTS_SQL}),
+seen AS (SELECT user_id, session_start_time, 1 AS s, 0 AS p FROM s UNION ALL SELECT user_id, session_start_time, 0, 1 FROM p)
+SELECT user_id, MAX(session_start_time) AS last_seen, CAST(SUM(s) AS BIGINT) AS sessions, CAST(SUM(p) AS BIGINT) AS pageviews
+FROM seen GROUP BY user_id HAVING MAX(session_start_time) < TIMESTAMP '2023-06-30 00:00:00'
+"""
