@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same, duck
+from visitflow.operators import export as E
 from visitflow.operators import journeys as J
 from visitflow.plans import export_jobs as X
 from visitflow.sources.export import read_export
@@ -203,7 +204,7 @@ def test_minute_offsets_match_running_sum(spark):
     assert len(set(steps[:STEP_CYCLE])) == STEP_CYCLE
 
 
-@pytest.mark.parametrize("report", [J.product_reach])
+@pytest.mark.parametrize("report", [J.product_reach, E.flatten_with_rejects])
 def test_hit_lists_are_decoded_a_few_at_a_time(spark, sf0001, report):
     """Arrow batches would hold thousands of hit lists, each of which may be very long."""
     plan = report(read_export(spark, f"{sf0001}/visit_export.parquet"))._jdf.queryExecution().executedPlan().toString()
