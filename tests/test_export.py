@@ -204,7 +204,7 @@ def test_minute_offsets_match_running_sum(spark):
     assert len(set(steps[:STEP_CYCLE])) == STEP_CYCLE
 
 
-@pytest.mark.parametrize("report", [J.product_reach, E.flatten_with_rejects, E.landing_exit_screens])
+@pytest.mark.parametrize("report", [J.product_reach, E.flatten_with_rejects, E.landing_exit_screens, E.malformed_export_rows])
 def test_hit_lists_are_decoded_a_few_at_a_time(spark, sf0001, report):
     """Arrow batches would hold thousands of hit lists, each of which may be very long."""
     plan = report(read_export(spark, f"{sf0001}/visit_export.parquet"))._jdf.queryExecution().executedPlan().toString()
