@@ -61,6 +61,18 @@ def test_full_tasks_give_partial_counts(monkeypatch):
     assert total == {"a b": 35, "a b c": 20, "b c": 25}
 
 
+def test_tasks_add_up_their_pairs():
+    """Each block of slots is one row of a task, however many texts it has; tasks add up to full slots."""
+    import pyarrow as pa
+
+    texts = pa.RecordBatch.from_pydict({"lang": ["x"] * 2, "text": ["a b, c d", "a b"]})
+    rows = pa.Table.from_batches(C._word_and_pair_rows(30)(iter([texts] * 5))).select(["block", "slots", "pairs"]).drop_null()
+    assert rows.num_rows == 2 and sorted(p[0] for p in rows["pairs"].to_pylist()) == [5, 10]
+    for least, full in [(15, 1), (10, 2), (21, 0)]:
+        found = pa.Table.from_batches(C._full_slots(least)(iter(rows.to_batches() * 2)))
+        assert sum(int.from_bytes(bits).bit_count() for bits in found["bits"].to_pylist()) == full
+
+
 def test_no_documents(spark):
     assert C.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 

@@ -41,6 +41,7 @@ TASK_ROWS = 1 << 19  # suffixes that a task sorts at a time
 HOT_ROWS = TASK_ROWS // 4  # suffixes with one beginning, from which on they are spread
 HOT_SLOTS = 1 << 20  # beginnings are counted by hash to find these
 SLOT_BITS = 26  # pairs are counted in 2 ** 26 slots, which make up 8 MB of bits
+BLOCK = 1 << 12  # slots whose counts travel in one row
 
 # Lower case for A-Z; punctuation and line ends end a piece, tabs are spaces.
 BREAK, SPACE = 10, 32
@@ -107,26 +108,61 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
                     yield words
 
 
-def _word_and_slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: counts of words (``lang, word``) and of pairs (``slot``)."""
-    for words in _chunks(batches):
-        slots, pairs = np.unique(words.pair_slots()[words.paired], return_counts=True)
-        names = words.names.cast(pa.string())
-        langs = pa.repeat(words.lang, len(names))
-        counts = pa.array(np.bincount(words.numbers, minlength=len(names)))
-        yield pa.RecordBatch.from_arrays([langs, names, pa.nulls(len(names), pa.int32()), counts], names=["lang", "word", "slot", "n"])
-        none = pa.nulls(len(slots), pa.string())
-        yield pa.RecordBatch.from_arrays([none, none, pa.array(slots, pa.int32()), pa.array(pairs)], names=["lang", "word", "slot", "n"])
+def _word_and_pair_rows(most: int):
+    """Task function: counts of words (``lang, word, n``) and of pairs (``block, slots, pairs``).
+
+    A task adds up its pairs, to ``most`` at the utmost, in one byte per slot. A
+    block's used slots and their counts then make up one row.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << SLOT_BITS, np.uint8)
+        for words in _chunks(batches):
+            slots, pairs = np.unique(words.pair_slots()[words.paired], return_counts=True)
+            table[slots] = np.minimum(table[slots] + pairs, most)
+            n = len(words.names)
+            counts = pa.array(np.bincount(words.numbers, minlength=n))
+            none = pa.nulls(n, pa.binary())
+            columns = [pa.repeat(words.lang, n), words.names.cast(pa.string()), counts, pa.nulls(n, pa.int32()), none, none]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "n", "block", "slots", "pairs"])
+        for first, part in enumerate(table.reshape(-1, BLOCK << 8)):
+            used = np.flatnonzero(part)
+            ends = np.searchsorted(used, np.arange(0, len(part) + 1, BLOCK)).astype(np.int32)
+            slots = pa.Array.from_buffers(pa.binary(), 256, [None, pa.py_buffer(ends * 2), pa.py_buffer((used % BLOCK).astype("<u2"))])
+            pairs = pa.Array.from_buffers(pa.binary(), 256, [None, pa.py_buffer(ends), pa.py_buffer(part[used])])
+            none, blocks = pa.nulls(256, pa.string()), pa.array(np.arange(256, dtype=np.int32) + (first << 8))
+            columns = [none, none, pa.nulls(256, pa.int64()), blocks, slots, pairs]
+            batch = pa.RecordBatch.from_arrays(columns, names=["lang", "word", "n", "block", "slots", "pairs"])
+            if len(used):
+                yield batch.filter(pa.array(np.diff(ends) > 0))
+
+    return rows
+
+
+def _full_slots(least: int):
+    """Task function: a bit for each slot of the task's blocks, set if it holds at least ``least`` pairs."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, slots, pairs in zip(*(column.to_pylist() for column in batch.columns)):
+                total = sums.setdefault(block, np.zeros(BLOCK, np.uint8))
+                at = np.frombuffer(slots, "<u2")
+                total[at] = np.minimum(total[at].astype(np.uint16) + np.frombuffer(pairs, np.uint8), least)
+        bits = [np.packbits(total >= least, bitorder="little").tobytes() for total in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(bits, pa.binary())], names=["block", "bits"])
+
+    return rows
 
 
-def _slot_bits(counts: DataFrame, least_count: int) -> np.ndarray:
-    """A bit for each slot that holds at least ``least_count`` pairs, 8 MB at most."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(F.lit(63)))
-    full = counts.where(F.col("slot").isNotNull() & (F.col("n") >= least_count))
-    found = full.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    possible = np.zeros(1 << (SLOT_BITS - 6), "<i8")
-    possible[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return possible.view(np.uint8)
+def _slot_bits(counts: DataFrame, least: int) -> np.ndarray:
+    """A bit for each slot that holds at least ``least`` pairs, 8 MB at most."""
+    blocks = counts.where(F.col("block").isNotNull()).select("block", "slots", "pairs").repartition("block")
+    found = blocks.mapInArrow(_full_slots(least), "block int, bits binary").toArrow()
+    possible = np.zeros(((1 << SLOT_BITS) // BLOCK, BLOCK // 8), np.uint8)
+    for block, bits in zip(found["block"].to_pylist(), found["bits"].to_pylist()):
+        possible[block] = np.frombuffer(bits, np.uint8)
+    return possible.reshape(-1)
 
 
 def _suffix_rows(possible):
@@ -257,11 +293,12 @@ def collocations(docs: DataFrame, *, least_count: int = LEAST_COUNT, most: int =
     table gives no rows. Long texts are used whole.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = texts.mapInArrow(_word_and_slot_rows, "lang string, word string, slot int, n long")
-    counts = counts.groupBy("lang", "word", "slot").agg(F.sum("n").alias("n"))
-    counts = staged(counts.where(F.col("word").isNotNull() | (F.col("n") >= least_count)), "words")
-    words = counts.where("word IS NOT NULL").select("lang", F.col("word").alias("phrase"), "n")
-    possible = docs.sparkSession.sparkContext.broadcast(_slot_bits(counts, least_count))
+    full = min(least_count, 255)  # a slot holds one byte
+    counted = "lang string, word string, n long, block int, slots binary, pairs binary"
+    counts = staged(texts.mapInArrow(_word_and_pair_rows(full), counted), "counts")
+    words = counts.where("word IS NOT NULL").groupBy("lang", F.col("word").alias("phrase")).agg(F.sum("n").alias("n"))
+    words = staged(words, "words")
+    possible = docs.sparkSession.sparkContext.broadcast(_slot_bits(counts, full))
     suffixes = staged(texts.mapInArrow(_suffix_rows(possible), "lang string, suffix string, n long"), "suffixes")
     phrases = staged(phrase_counts(suffixes, least_count), "phrases")
     candidates = phrases.withColumnRenamed("n", "a")
