@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from visitflow.llm import language_model
@@ -90,3 +91,14 @@ def test_documents(spark, sf001):
     size = {d: len((t or "").encode()) + 1 for d, t in rows}
     unseen = [r for r in got if r.held_out]
     assert -sum(r.score for r in unseen) / math.log10(2) < 3 * sum(size[r.doc_id] for r in unseen)
+
+
+def test_keys_travel_compressed(spark, sf001):
+    """What a block asks for takes few bytes a key."""
+    texts = [(r.text or "").encode().lower() for r in read_table(spark, sf001, "documents").select("text").collect()]
+    n_keys = size = 0
+    for _, keys, counts in language_model.block_requests(texts, np.ones(len(texts), bool), 32):
+        packed = language_model._packed_keys(keys)
+        assert (language_model._unpacked_keys(packed, len(keys)) == keys).all()
+        n_keys, size = n_keys + len(keys), size + len(packed) + len(language_model._packed(counts))
+    assert size < 5 * n_keys

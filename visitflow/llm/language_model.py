@@ -6,28 +6,36 @@ are mixed with the weights that the training texts give them, which is the
 context-tree weighting of the whole corpus. A word-count model is computed
 beside it as a base to compare with.
 
-Texts are dealt into blocks. A block asks for the distinct words and byte
+Texts are gathered into blocks. A block asks for the distinct words and byte
 contexts that it holds, the counts of all blocks are combined by key, and the
 answers meet the block's texts again. So neither the vocabulary nor the tree
-has to fit into one place, and a word that is everywhere costs one row a block.
+has to fit into one place, and a word that is everywhere costs one key a block.
+Keys travel in parts of many keys each, sorted and compressed, as there are
+almost as many of them as bytes of text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm.shingles import grouped, word_hashes
-from visitflow.llm.staging import staged
+from visitflow.llm.shingles import grouped, mix, word_hashes
+from visitflow.llm.staging import pack_rows, staged, unpack_rows
 from visitflow.sources.tables import read_table
 
 # Context length in bytes. A context, its next byte and a flag share 64 bits, so
 # 6 is the most; each further byte triples the contexts that blocks ask for.
 DEPTH = 5
-# Bytes of text in a block, on average. Larger blocks ask for less in all but fill their task.
+# Bytes of text in a block, at most by one text more. Larger blocks ask for less in all but fill their task.
 BLOCK_BYTES = 16 << 20
+# Keys are dealt into so many parts at least, and into more where there are more blocks.
+LEAST_PARTS = 32
 
 WORD, BYTES = 0, 1
 # What the estimator adds to the counts of zeros and of ones.
@@ -55,10 +63,13 @@ def _counted(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    flagged = np.concatenate([p[0] for p in parts])
-    counts = np.concatenate([p[1] for p in parts]) * (flagged & np.uint64(1)).astype(np.int64)
-    keys, place = np.unique(flagged >> np.uint64(1), return_inverse=True)
-    return keys, np.bincount(place, weights=counts, minlength=len(keys)).astype(np.int64)
+    keys, counts = (np.concatenate(arrays) for arrays in zip(*parts))
+    counts[keys & np.uint64(1) == 0] = 0
+    keys >>= np.uint64(1)
+    order = np.argsort(keys, kind="stable")  # quick on the sorted runs of the parts
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,19 +77,99 @@ def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes >> np.uint64(1), sizes
 
 
-def block_requests(table: pa.Table) -> pa.Table:
-    """The distinct keys of a block with their counts in its training texts."""
-    texts, train = table["body"].to_pylist(), table["train"].to_numpy()
-    parts: dict[int, list] = {WORD: [], BYTES: []}
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of 8 bytes, all first bytes first, so that equal ones lie together and compress well."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, dtype: type) -> np.ndarray:
+    planes = pa.decompress(data, decompressed_size=8 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, n).T).view(dtype).reshape(n)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys, by their differences."""
+    return _packed(np.diff(keys, prepend=0))
+
+
+def _unpacked_keys(data: bytes, n: int) -> np.ndarray:
+    return np.cumsum(_unpacked(data, n, np.int64))
+
+
+def _parts_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each key. Keys that differ in their last two bytes only stay together."""
+    return (mix(keys.astype(np.uint64) >> np.uint64(16)) % np.uint64(parts)).astype(np.int64)
+
+
+def block_requests(texts: list[bytes], train: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The distinct keys of a block with their counts in its training texts, part by part.
+
+    Words have the parts from 0 on, byte contexts those from ``parts`` on.
+    """
+    counted: dict[int, list] = {WORD: [], BYTES: []}
     for a, b in grouped(texts):
         for kind, keys_of in ((WORD, _word_keys), (BYTES, byte_keys)):
             keys, sizes = keys_of(texts[a:b])
-            parts[kind].append(_counted(keys, np.repeat(train[a:b], sizes)))
-    found = {kind: _merged(p) for kind, p in parts.items()}
-    kinds = np.repeat([WORD, BYTES], [len(found[k][0]) for k in (WORD, BYTES)])
-    keys, counts = (np.concatenate([found[k][i] for k in (WORD, BYTES)]).astype(np.int64) for i in (0, 1))
-    block = np.full(len(keys), table["block"][0].as_py())
-    return pa.table({"block": pa.array(block, pa.int32()), "kind": pa.array(kinds, pa.int32()), "key": keys, "n": counts})
+            counted[kind].append(_counted(keys, np.repeat(train[a:b], sizes)))
+    for kind, found in counted.items():
+        if found:
+            keys, counts = _merged(found)
+            part = _parts_of(keys, parts)
+            order = np.argsort(part, kind="stable")
+            used, starts = np.unique(part[order], return_index=True)
+            for p, places in zip(used.tolist(), np.split(order, starts[1:])):
+                yield kind * parts + p, keys[places].astype(np.int64), counts[places]
+
+
+def _blocks(parts: int, block_bytes: int):
+    """Task function: each block's texts in one row, and one row for each part of its keys."""
+
+    def rows_of(block: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        rows = [(None, None, None, None, pack_rows(table))]
+        for part, keys, counts in block_requests(table["body"].to_pylist(), table["train"].to_numpy(), parts):
+            rows.append((part, len(keys), _packed_keys(keys), _packed(counts), None))
+        columns = [pa.repeat(pa.scalar(block, pa.int64()), len(rows))]
+        columns += [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))]
+        return pa.RecordBatch.from_arrays(columns, names=["block", "part", "n_keys", "keys", "counts", "texts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            ends = np.cumsum(pc.binary_length(batch.column("body")).to_numpy(zero_copy_only=False), dtype=np.int64)
+            start = before = 0
+            while start < batch.num_rows:
+                end = min(int(np.searchsorted(ends, before + block_bytes - size)) + 1, batch.num_rows)
+                held.append(batch.slice(start, end - start))
+                size += int(ends[end - 1]) - before
+                start, before = end, int(ends[end - 1])
+                if size >= block_bytes:
+                    yield rows_of(block, held)
+                    block, held, size = block + 1, [], 0
+        if held:
+            yield rows_of(block, held)
+
+    return run
+
+
+def _totals(group: pa.Table) -> pa.Table:
+    """The distinct keys of a part with their counts in all training texts."""
+    sizes = group["n_keys"].to_pylist()
+    keys = np.concatenate([_unpacked_keys(k, n) for k, n in zip(group["keys"].to_pylist(), sizes)])
+    counts = np.concatenate([_unpacked(c, n, np.int64) for c, n in zip(group["counts"].to_pylist(), sizes)])
+    known, place = np.unique(keys, return_inverse=True)
+    n = np.bincount(place, weights=counts, minlength=len(known)).astype(np.int64)
+    return pa.table({"part": pa.repeat(group["part"][0], len(known)), "key": known, "n": n})
+
+
+def _answers(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """The values of the keys that each block asked for, in their order."""
+    key, value = known["key"].to_numpy(), known["value"].to_numpy()
+    order = np.argsort(key)
+    key, value = key[order], value[order]
+    keys = map(_unpacked_keys, asked["keys"].to_pylist(), asked["n_keys"].to_pylist())
+    values = [_packed(value[np.searchsorted(key, k)]) for k in keys]
+    return asked.select(["block", "part", "n_keys", "keys"]).append_column("answers", pa.array(values, pa.binary()))
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -132,7 +223,7 @@ def _bit_chance(context: np.ndarray, byte: np.ndarray, counts: np.ndarray, posit
 
 def _model(group: pa.Table) -> pa.Table:
     keys, counts = group["key"].to_numpy(), group["n"].to_numpy()
-    return pa.table({"key": keys, "value": tree_probabilities(keys, counts)})
+    return pa.table({"part": group["part"], "key": keys, "value": tree_probabilities(keys, counts)})
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -153,33 +244,41 @@ def language_model_scores(documents: DataFrame, *, doc_id: str = "doc_id", text:
     body = F.encode(F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), "utf-8")
     held_out = F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 7 == 2
     n_bytes = documents.agg(F.sum(F.octet_length(text)), F.sum((~held_out).cast("long"))).first()
-    blocks = max(1, -(-(n_bytes[0] or 0) // BLOCK_BYTES))
-    rows = documents.select(
-        F.col(doc_id).cast("long").alias("doc_id"), (~held_out).alias("train"), body.alias("body"),
-        F.pmod(F.xxhash64(doc_id, text), F.lit(blocks)).cast("int").alias("block"),
-    )
-    asked = staged(rows.groupBy("block").applyInArrow(block_requests, "block int, kind int, key long, n long"), "model-requests")
-
-    words = asked.where(F.col("kind") == WORD).groupBy("key").agg(F.sum("n").alias("value"))
+    parts = max(LEAST_PARTS, (n_bytes[0] or 0) // BLOCK_BYTES)
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), (~held_out).alias("train"), body.alias("body"))
+    blocks = "block long, part int, n_keys int, keys binary, counts binary, texts binary"
+    blocks = staged(rows.mapInArrow(_blocks(parts, BLOCK_BYTES), blocks), "model-blocks")
+    asked = blocks.where("part IS NOT NULL").drop("texts")
+
+    def totals(own: Column) -> DataFrame:
+        return asked.where(own).groupBy("part").applyInArrow(_totals, "part int, key long, n long")
+
+    words = staged(totals(F.col("part") < parts), "model-words")
     ends = n_bytes[1] or 0
-    total, distinct = words.where("value > 0").agg(F.sum("value"), F.count(F.lit(1))).first()
+    total, distinct = words.where("n > 0").agg(F.sum("n"), F.count(F.lit(1))).first()
     train_tokens, distinct = (total or 0) + ends, distinct + (ends > 0)
     # The byte before the last one parts the tree into subtrees.
-    contexts = asked.where(F.col("kind") == BYTES).groupBy("key").agg(F.sum("n").alias("n"))
-    tree = contexts.groupBy(F.shiftright("key", 8).bitwiseAND(F.lit(255))).applyInArrow(_model, "key long, value double")
-    answers = words.select(F.lit(WORD).alias("kind"), "key", F.col("value").cast("double")).union(tree.select(F.lit(BYTES), "key", "value"))
-    answers = asked.select("block", "kind", "key").join(answers, ["kind", "key"]).select("block", "kind", "key", "value")
+    subtree = F.shiftright("key", 8).bitwiseAND(F.lit(255))
+    tree = totals(F.col("part") >= parts).groupBy(subtree).applyInArrow(_model, "part int, key long, value double")
+    values = words.select("part", "key", F.col("n").cast("double").alias("value")).union(tree)
+    answers = asked.drop("counts").groupBy("part").cogroup(values.groupBy("part")).applyInArrow(
+        _answers, "block long, part int, n_keys int, keys binary, answers binary"
+    )
 
     base = np.log10(train_tokens + distinct + 1)
 
-    def score(table: pa.Table, known: pa.Table) -> pa.Table:
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        table = unpack_rows(block["texts"][0])
         texts = table["body"].to_pylist()
-        kind, key, value = (known[c].to_numpy() for c in ("kind", "key", "value"))
         look_up = {}
-        for k in (WORD, BYTES):
-            own = kind == k
-            order = np.argsort(key[own])
-            look_up[k] = key[own][order], value[own][order]
+        for kind, own in ((WORD, pc.less(known["part"], parts)), (BYTES, pc.greater_equal(known["part"], parts))):
+            found = known.filter(own)
+            sizes = found["n_keys"].to_pylist()
+            none = np.empty(0, np.int64)
+            key = np.concatenate([none, *map(_unpacked_keys, found["keys"].to_pylist(), sizes)])
+            value = np.concatenate([none, *(_unpacked(v, n, np.float64) for v, n in zip(found["answers"].to_pylist(), sizes))])
+            order = np.argsort(key)
+            look_up[kind] = key[order], value[order]
         columns: list[list[np.ndarray]] = [[], [], [], []]
         for a, b in grouped(texts):
             keys, sizes = _word_keys(texts[a:b])
@@ -195,7 +294,8 @@ def language_model_scores(documents: DataFrame, *, doc_id: str = "doc_id", text:
             "train_tokens": np.full(len(texts), train_tokens), "base_score": base_score, "score": tree_score,
         })
 
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    texts = blocks.where("texts IS NOT NULL").select("block", "texts")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
