@@ -57,3 +57,19 @@ def test_odd_rows(spark, library):
     df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as token_ids", "'y' as decoded")
     assert sorted(map(tuple, encoded_documents(df, RANKS_FILE).collect())) == expected(rows, library)
     assert encoded_documents(df.limit(0), RANKS_FILE).count() == 0
+
+
+def test_merging_looks_up_changed_pairs_only():
+    """A merge changes the pairs beside it; the others keep their ranks."""
+
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, *key):
+            Counted.looked_up += 1
+            return super().get(*key)
+
+    codec = BytePairCodec(Counted({b"a": 0, b"b": 1, b"ab": 2, b"abab": 3}))
+    Counted.looked_up = 0
+    assert codec._merged(b"ab" * 40 + b"a") == [3] * 20 + [0]
+    assert Counted.looked_up < 81 * 3

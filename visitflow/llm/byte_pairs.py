@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -38,7 +39,7 @@ MEMO_CHARS = 64
 
 # A space between white space, or after it at the end: only there can a split
 # at spaces differ from the pattern's.
-_AMBIGUOUS_SPACE = regex.compile(r"[\s\x1c-\x1f] (?![^\s\x1c-\x1f])")
+_AMBIGUOUS_SPACE = re.compile(r" (?<=[\s\x1c-\x1f] )(?![^\s\x1c-\x1f])")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -84,12 +85,18 @@ class BytePairCodec:
 
     def _merged(self, piece: bytes) -> list[int]:
         """Tokens of a short piece by merging the lowest-ranked pair again and again."""
+        rank_of, none = self.ranks.get, float("inf")
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(parts[i] + parts[i + 1], len(self.ranks) + 1 << 32), i) for i in range(len(parts) - 1))
-            if rank > len(self.ranks) + 1 << 31:
-                break
+        pairs = [rank_of(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+        while pairs and (rank := min(pairs)) != none:
+            i = pairs.index(rank)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            # Only the pairs on both sides of the merged one change.
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank_of(parts[i - 1] + parts[i], none)
+            if i < len(pairs):
+                pairs[i] = rank_of(parts[i] + parts[i + 1], none)
         return [self.ranks[p] for p in parts]
 
     def _fit(self, left: int | None, right: int) -> bool:
@@ -126,8 +133,8 @@ class BytePairCodec:
             found = starting.get(at)
             if found is None:
                 end = at + self.matches.longest_prefix(text[at : at + self.longest]) + 1
-                ends = range(at + 1, end)
-                found = starting[at] = [(e - at, ranks[piece[at:e]]) for e in ends if piece[at:e] in ranks]
+                ranked = ((e - at, ranks.get(piece[at:e])) for e in range(at + 1, end))
+                found = starting[at] = [entry for entry in ranked if entry[1] is not None]
             return found
 
         tokens: list[tuple[int, int]] = []
