@@ -82,3 +82,15 @@ def test_documents(spark, folder):
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     docs = [(r.lang, r.text) for r in read_table(spark, data, "documents").collect()]
     assert sorted(map(tuple, C.mine_phrases(spark, data).collect())) == brute(docs, 30, 2000)
+
+
+def test_suffixes_travel_compressed():
+    """All suffixes for one task are one row of few bytes, and come out as they were."""
+    import pyarrow as pa
+
+    rows = {"lang": ["x", "y"] * 5000, "suffix": [f"some word{i // 9} after" for i in range(10000)], "n": [1, 2] * 5000, "spread": [False] * 10000}
+    sent = list(C._packed_suffixes(iter([pa.RecordBatch.from_pydict(rows | {"task": [3, 1, 3, 1] * 2500})])))
+    assert [b["task"].to_pylist() for b in sent] == [[1, 3]]
+    assert sum(len(r) for r in sent[0]["rows"].to_pylist()) < 10000 * 6
+    got = [tuple(r.values()) for b in C._unpacked_suffixes(iter(sent)) for r in b.to_pylist()]
+    assert sorted(got) == sorted(zip(*rows.values()))

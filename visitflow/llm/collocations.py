@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitflow.llm.staging import staged
+from visitflow.llm.staging import pack_rows, staged, unpack_rows
 from visitflow.sources.tables import read_table
 
 MAX_WORDS = 4
@@ -227,6 +227,36 @@ def _sorted_counts(rows: pa.Table, least: int) -> pa.RecordBatch:
     )
 
 
+def _packed_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: the rows ``lang, suffix, n, spread, task``, all those for one task in one compressed row."""
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        task = rows["task"].to_numpy()
+        order = np.argsort(task, kind="stable")
+        tasks, starts = np.unique(task[order], return_index=True)
+        rows = rows.drop_columns("task").set_column(0, "lang", rows["lang"].combine_chunks().dictionary_encode()).take(pa.array(order)).combine_chunks()
+        parts = [pack_rows(rows.slice(a, b - a)) for a, b in zip(starts, np.append(starts[1:], len(order)))]
+        return pa.RecordBatch.from_arrays([pa.array(tasks, pa.int32()), pa.array(parts, pa.binary())], names=["task", "rows"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= TASK_ROWS * 2:
+            yield packed(held)
+            held, size = [], 0
+    if size:
+        yield packed(held)
+
+
+def _unpacked_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch.column("rows"):
+            rows = unpack_rows(packed)
+            yield from rows.set_column(0, "lang", rows["lang"].cast(pa.string())).combine_chunks().to_batches()
+
+
 def _count_phrases(least_count: int):
     """Task function: counts of the phrases that begin the task's suffixes.
 
@@ -263,8 +293,10 @@ def phrase_counts(suffixes: DataFrame, least_count: int) -> DataFrame:
     rows = rows.join(F.broadcast(slots), "_slot", "left").withColumn("spread", F.col("_rows").isNotNull())
     tasks = suffixes.count() // TASK_ROWS + 1
     route = F.when(F.col("spread"), F.xxhash64("lang", "suffix")).otherwise(start)
-    routed = rows.select("lang", "suffix", "n", "spread", route.alias("_route")).repartition(tasks, "_route").drop("_route")
-    counts = routed.mapInArrow(_count_phrases(least_count), "lang string, suffix string, words int, n long")
+    routed = rows.select("lang", "suffix", "n", "spread", F.pmod(route, F.lit(tasks)).cast("int").alias("task"))
+    routed = routed.mapInArrow(_packed_suffixes, "task int, rows binary").repartitionById(tasks, "task")
+    count = _count_phrases(least_count)
+    counts = routed.mapInArrow(lambda batches: count(_unpacked_suffixes(batches)), "lang string, suffix string, words int, n long")
     phrase = _first_words(F.col("suffix"), F.col("words"))
     return counts.groupBy("lang", phrase.alias("phrase")).agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
