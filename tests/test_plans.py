@@ -24,8 +24,9 @@ def test_users_dim_plan(spark, sf001):
 def test_flatten_plan_has_one_python_stage(spark, sf001):
     raw = read_export(spark, table_path(sf001, "visit_export"))
     plan = _plan(E.flatten_with_rejects(raw))
-    assert plan.count("ArrowEvalPython") == 1
-    assert "BatchEvalPython" not in plan
+    # Without Arrow, whose batches hold thousands of hit lists at once.
+    assert plan.count("BatchEvalPython") == 1
+    assert "ArrowEvalPython" not in plan
 
 
 def test_month_slice_pushes_date_filter(spark, sf001):
