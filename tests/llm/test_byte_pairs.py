@@ -73,3 +73,21 @@ def test_merging_looks_up_changed_pairs_only():
     Counted.looked_up = 0
     assert codec._merged(b"ab" * 40 + b"a") == [3] * 20 + [0]
     assert Counted.looked_up < 81 * 3
+
+
+def test_long_pieces_match_the_library(library):
+    codec = BytePairCodec(read_ranks(RANKS_FILE))
+    rng = random.Random(5)
+    for length in range(30, 400, 5):
+        for letters in ("thenigo", "éèaü", "漢字かな", "=-_*#"):
+            text = "".join(rng.choice(letters) for _ in range(length))
+            assert codec.encode(text).tolist() == library.encode_ordinary(text)
+
+
+def test_workers_hold_only_what_they_need():
+    """Words are remembered without the marks around them, and short texts need no automaton."""
+    codec = BytePairCodec(read_ranks(RANKS_FILE))
+    text = "word (word) word, word. word; word: word!"
+    assert codec.decode(codec.encode(text)) == text.encode()
+    assert set(codec.after_space) == {"word", "("}
+    assert "matches" not in vars(codec)

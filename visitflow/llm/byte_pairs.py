@@ -1,10 +1,11 @@
 """Byte-level BPE: whole texts to token ids and back.
 
-Each piece of the split pattern is encoded by itself. Its tokens are found by
-backtracking: take the longest vocabulary entry at each position, and shorten
-it, or the one before, until every two neighbours are what merging their bytes
-would give. Such a sequence is the one that the merges produce, so no merge
-list has to be replayed, and each position is left at most once.
+Each piece of the split pattern is encoded by itself. A short piece, as most
+words are, is merged pair by pair. The tokens of a long one, where that would
+take quadratic work, are found by backtracking: take the longest vocabulary
+entry at each position, and shorten it, or the one before, until every two
+neighbours are what merging their bytes would give. Such a sequence is the one
+that the merges produce, and each position is left at most once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -32,10 +34,14 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Up to here Python and the pattern agree on what a letter is, whatever their Unicode versions.
 LAST_PLAIN_LETTER = "\u024f"
 
-# Entries that each memo of a worker may hold before it is emptied.
-MEMO_ENTRIES = 1_000_000
+# Entries that each memo of a worker may hold before it is emptied; some 100 MB.
+MEMO_ENTRIES = 500_000
 # Longer strings are not remembered.
 MEMO_CHARS = 64
+# Pieces of up to so many bytes are merged pair by pair.
+MERGED_BYTES = 40
+# Texts that are encoded before their ids are handed on.
+TEXTS_AT_ONCE = 500
 
 # A space between white space, or after it at the end: only there can a split
 # at spaces differ from the pattern's.
@@ -49,18 +55,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """Computes missing entries and remembers those of short strings."""
-
-    def __init__(self, compute) -> None:
-        self.compute = compute
-
-    def __missing__(self, key):
-        value = self.compute(key)
-        if len(key) <= MEMO_CHARS:
+    """Token ids, as bytes, of strings after ``prefix``; those that are one short piece are remembered."""
+
+    def __init__(self, codec: BytePairCodec, prefix: str = "") -> None:
+        self.codec = codec
+        self.prefix = prefix
+
+    def __missing__(self, part: str) -> bytes:
+        text = self.prefix + part
+        if not (part.isalpha() and max(part) <= LAST_PLAIN_LETTER):
+            pieces = self.codec.split(text)
+            if len(pieces) != 1:  # a word and a full stop, say, each of which is known from elsewhere
+                return self.codec.encode_pieces(pieces)
+        ids = array("i", self.codec.encode_piece(text.encode())).tobytes()
+        if len(part) <= MEMO_CHARS:
             if len(self) >= MEMO_ENTRIES:
                 self.clear()
-            self[key] = value
-        return value
+            self[part] = ids
+        return ids
 
 
 class BytePairCodec:
@@ -71,33 +83,37 @@ class BytePairCodec:
         self.pattern = pattern
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.matches = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self.matches.add_word(token.decode("latin-1"), rank)
-        self.matches.make_automaton()
         self.longest = max(map(len, ranks), default=0)
         self.neighbours: dict[tuple[int | None, int], bool] = {}
-        self.at_start = _Memo(self._encode_part)
-        self.after_space = _Memo(lambda part: self._encode_part(" " + part))
+        self.at_start = _Memo(self)
+        self.after_space = _Memo(self, " ")
 
     def __reduce__(self):
         return BytePairCodec, (self.ranks, self.pattern)
 
+    @cached_property
+    def matches(self) -> ahocorasick.Automaton:
+        """Finds vocabulary entries in long pieces; built when the first one comes."""
+        matches = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            matches.add_word(token.decode("latin-1"), rank)
+        matches.make_automaton()
+        return matches
+
     def _merged(self, piece: bytes) -> list[int]:
         """Tokens of a short piece by merging the lowest-ranked pair again and again."""
         rank_of, none = self.ranks.get, float("inf")
-        parts = [piece[i : i + 1] for i in range(len(piece))]
+        edges = list(range(len(piece) + 1))
         pairs = [rank_of(piece[i : i + 2], none) for i in range(len(piece) - 1)]
         while pairs and (rank := min(pairs)) != none:
             i = pairs.index(rank)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
             # Only the pairs on both sides of the merged one change.
-            del pairs[i]
+            del edges[i + 1], pairs[i]
             if i:
-                pairs[i - 1] = rank_of(parts[i - 1] + parts[i], none)
+                pairs[i - 1] = rank_of(piece[edges[i - 1] : edges[i + 1]], none)
             if i < len(pairs):
-                pairs[i] = rank_of(parts[i] + parts[i + 1], none)
-        return [self.ranks[p] for p in parts]
+                pairs[i] = rank_of(piece[edges[i] : edges[i + 2]], none)
+        return [self.ranks[piece[i:j]] for i, j in zip(edges, edges[1:])]
 
     def _fit(self, left: int | None, right: int) -> bool:
         """Whether merging the bytes of both tokens gives just these tokens."""
@@ -115,6 +131,11 @@ class BytePairCodec:
         """Tokens of one piece of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        if len(piece) <= MERGED_BYTES:
+            try:
+                return self._merged(piece)
+            except KeyError:
+                raise ValueError("the vocabulary lacks a byte of the text") from None
         text = piece.decode("latin-1")
         ranks, known, left = self.ranks, self.neighbours, None
         # Mostly the longest entries, one after the other, fit together as they are.
@@ -167,16 +188,14 @@ class BytePairCodec:
                 n = len(choices)
         return [rank for _, rank in tokens]
 
-    def _encode_part(self, part: str) -> bytes:
-        letters = part[1:] if part[:1] == " " else part
-        if letters.isalpha() and max(letters) <= LAST_PLAIN_LETTER:  # one piece of the pattern
-            return array("i", self.encode_piece(part.encode())).tobytes()
-        return array("i", [i for piece in self.split(part) for i in self.encode_piece(piece.encode())]).tobytes()
+    def encode_pieces(self, pieces: list[str]) -> bytes:
+        """Token ids, as bytes, of pieces of the split pattern."""
+        return b"".join([self.after_space[p[1:]] if p[0] == " " else self.at_start[p] for p in pieces])
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
         if _AMBIGUOUS_SPACE.search(text):
-            return np.frombuffer(b"".join(map(self.at_start.__getitem__, self.split(text))), dtype=np.int32)
+            return np.frombuffer(self.encode_pieces(self.split(text)), dtype=np.int32)
         first, *rest = text.split(" ")
         return np.frombuffer(self.at_start[first] + b"".join(map(self.after_space.__getitem__, rest)), dtype=np.int32)
 
@@ -206,7 +225,7 @@ def encode_texts(df: DataFrame, ranks_file: str, *, text: str = "text", into: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared.value
-        for batch in batches:
+        for batch in (whole.slice(i, TEXTS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             ids = [codec.encode(t) for t in batch.column(len(kept)).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)])
             arrays = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
@@ -229,7 +248,8 @@ def decode_ids(df: DataFrame, ranks_file: str, *, ids: str = "token_ids", into:
 
 def encoded_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     """Token count of each document, and digests of its ids and of the decoded bytes."""
-    encoded = encode_texts(documents.select("doc_id", "text"), ranks_file).drop("text")
+    # The ids take the place of the text, which so travels to the encoder only once, and not back.
+    encoded = encode_texts(documents.select("doc_id", "text"), ranks_file, into="text").withColumnRenamed("text", "token_ids")
     return decode_ids(encoded, ranks_file).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
